@@ -14,8 +14,15 @@ then the first whole-text rule that matches decides its value:
 
 ``N`` is a decimal number with an optional unit (千/k/K, 万/w/W, 亿).  Rates
 drop every ``%`` first, take no unit on a bound, and stay in percentage
-points.  Values are produced twice: as doubles (the plain estimate) and as
-exact decimals, which are rounded half-to-even per cell before any sum.
+points.  Values are exact decimals, rounded half-to-even per cell before
+any sum or ranking.
+
+The parse is three stacked projections with one flat column per cell and
+stage: the canonical text, then a ``(form, estimate)`` pair from a single
+``CASE`` whose branches run only when their rule applies, then the final
+status, reason and rounded value.  Each rule's regular expressions appear
+once in the plan and run once per cell, and plain numbers (most cells) are
+read with a single pattern test.
 """
 
 from __future__ import annotations
@@ -23,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text import WS_CLASS, nfkc_strip
+from .text import WS_CLASS, nfkc_strip, nfkc_strip_array
 
 # Texts that mean an empty cell, compared after canonical form, any case.
 EMPTY_MARKERS = ("", "-", "--", "~", "~~", "/", "\\", "无", "暂无", "空", "不详", "nan", "none", "null")
@@ -31,181 +38,171 @@ EMPTY_MARKERS = ("", "-", "--", "~", "~~", "/", "\\", "无", "暂无", "空", "
 # Unit suffixes and their factors.
 UNIT_FACTORS = {"千": 1000, "k": 1000, "K": 1000, "万": 10000, "w": 10000, "W": 10000, "亿": 100000000}
 
-# Reasons and statuses written next to every parsed cell.
+# Reasons written next to every parsed cell.
 REASON_EMPTY = "空值"
 REASON_PERCENT = "绝对数字段出现百分比"
 REASON_UNPARSED = "无法解析数值"
 
-_NUM = r"([0-9]+(?:\.[0-9]+)?)"
-_SNUM = r"([+-]?[0-9]+(?:\.[0-9]+)?)"
-_UNIT = r"(千|万|亿|[kKwW])?"
+# Decimal places of the rounded value per kind of measure.
+SCALES = {"count": 0, "amount": 2, "rate": 4}
 
-# Exact intermediate type: 16 integer and 8 fractional digits before units.
-_DEC = "decimal(24,8)"
+_PLAIN = r"^[0-9]+(?:\.[0-9]+)?$"
+_WITH_UNIT = r"^([+-]?[0-9]+(?:\.[0-9]+)?)(千|万|亿|[kKwW])?$"
+_UNSIGNED_WITH_UNIT = r"^([0-9]+(?:\.[0-9]+)?)(千|万|亿|[kKwW])?$"
+_UNSIGNED = r"^([0-9]+(?:\.[0-9]+)?)()$"
+_DASH_SPLIT = r"(?s)^(.*?[0-9])-([0-9].*)$"
+
+# Exact intermediate type: 22 integer and 8 fractional digits before units,
+# so unit factors and midpoints can never overflow a decimal(38, 6).
+_DEC = "decimal(30,8)"
 
 
 def canonical_text(raw: Column) -> Column:
     """Canonical form of a measure cell (null stays null)."""
     t = nfkc_strip(raw)
-    t = F.regexp_replace(t, "[,，]", "")
-    t = F.regexp_replace(t, "人民币|元|￥|¥", "")
-    t = F.regexp_replace(t, "(?U)[" + WS_CLASS + "]+", "")
-    t = F.regexp_replace(t, "[－—–]", "-")
-    t = F.regexp_replace(t, "[～至到]", "~")
+    return canonical_of_normalised(t)
+
+
+def canonical_of_normalised(t: Column) -> Column:
+    """Canonical rewrite of a text that is already NFKC and trimmed."""
+    t = F.regexp_replace(t, "(?U)[" + WS_CLASS + ",，]+|人民币|元|￥|¥", "")
+    t = F.translate(t, "－—–～至到", "---~~~")
     t = F.regexp_replace(F.regexp_replace(t, "大于等于", "≥"), "小于等于", "≤")
-    t = F.regexp_replace(F.regexp_replace(t, "大于", ">"), "小于", "<")
-    return t
+    return F.regexp_replace(F.regexp_replace(t, "大于", ">"), "小于", "<")
 
 
 def is_empty_marker(canon: Column) -> Column:
-    return F.lower(canon).isin(*EMPTY_MARKERS)
+    return canon.isNull() | F.lower(canon).isin(*EMPTY_MARKERS)
 
 
-def _factor(unit: Column) -> Column:
-    expr = F.lit(1)
+def _unit_factor(unit: Column) -> Column:
+    pairs = [F.lit("")] + [F.lit(1)]
     for name, factor in UNIT_FACTORS.items():
-        expr = F.when(unit == name, F.lit(factor)).otherwise(expr)
-    return expr
+        pairs += [F.lit(name), F.lit(factor)]
+    return F.try_element_at(F.create_map(*pairs), unit).cast("decimal(10,0)")
+
+
+def number_of(text: Column, pattern: str = _WITH_UNIT) -> Column:
+    """Exact value of a whole text ``[sign]N[unit]`` (pattern groups 1 and
+    2), null when the text has another shape or is null."""
+    digits = F.regexp_extract(text, pattern, 1)
+    unit = F.regexp_extract(text, pattern, 2)
+    return F.when(digits != "", digits.try_cast(_DEC) * _unit_factor(unit))
+
 
+# Kind codes carried beside each cell inside the parsing lambda.
+KIND_CODES = {"count": 0, "amount": 1, "rate": 2, "absolute": 3}
 
-def _grab(text: Column, pattern: str, prefix: str) -> list[Column]:
-    """Match flag, number text and unit text of a full-text pattern whose
-    group 1 is the number and group 2 the optional unit."""
-    return [
-        text.rlike(pattern).alias(prefix + "m"),
-        F.regexp_extract(text, pattern, 1).alias(prefix + "n"),
-        F.regexp_extract(text, pattern, 2).alias(prefix + "u"),
-    ]
 
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element
+    ``transform``), so a lambda never recomputes a shared subexpression."""
+    return F.get(F.transform(F.array(value), body), 0)
 
-def _values(x: Column, prefix: str) -> tuple[Column, Column, Column]:
-    matched = x[prefix + "m"]
-    factor = _factor(x[prefix + "u"])
-    dbl = F.when(matched, x[prefix + "n"].try_cast("double") * factor)
-    dec = F.when(matched, x[prefix + "n"].try_cast(_DEC) * factor.cast("decimal(9,0)"))
-    return matched, dbl, dec
 
+def _parse_one(text: Column, kind: Column) -> Column:
+    """Parsed struct of one NFKC-normalised, trimmed cell text."""
+    rate = kind == 2
+    half = F.lit(0.5).cast("decimal(1,1)")
+
+    def bound_value(body: Column) -> Column:
+        return F.when(rate, number_of(body, _UNSIGNED)).otherwise(number_of(body, _UNSIGNED_WITH_UNIT))
+
+    def pair(form: str, value: Column | None) -> Column:
+        return F.struct(
+            F.lit(form).alias("form"),
+            (value if value is not None else F.lit(None)).cast("decimal(38,6)").alias("estimate"),
+        )
 
-_SPLIT = r"(?s)^(.*?[0-9])-([0-9].*)$"
+    def shapes(t: Column) -> Column:
+        tilde = F.instr(t, "~")
+        dash = F.when(tilde == 0, F.regexp_extract(t, _DASH_SPLIT, 1))
+        return F.struct(
+            t.alias("t"),
+            F.when(t.startswith("<") | t.startswith("≤"), F.substring(t, 2, 1 << 30))
+            .when(t.endswith("以下"), F.regexp_extract(t, "(?s)^(.*)以下$", 1))
+            .alias("upper"),
+            F.when(t.startswith(">") | t.startswith("≥"), F.substring(t, 2, 1 << 30))
+            .when(t.endswith("以上"), F.regexp_extract(t, "(?s)^(.*)以上$", 1))
+            .alias("lower"),
+            F.when(tilde > 0, F.substring_index(t, "~", 1)).when(dash != "", dash).alias("left"),
+            F.when(tilde > 0, F.substring(t, tilde + 1, 1 << 30))
+            .when(dash != "", F.regexp_extract(t, _DASH_SPLIT, 2))
+            .alias("right"),
+        )
 
+    def form_and_estimate(c: Column, s: Column) -> Column:
+        t = s["t"]
+        return (
+            F.when(is_empty_marker(c), pair("empty", None))
+            .when(~rate & (kind != 3) & c.contains("%"), pair("percent", None))
+            .when(t == "", pair("error", None))
+            .when(t.rlike(_PLAIN), pair("single", t.try_cast(_DEC)))
+            .when(s["upper"].isNotNull(), pair("upper_bound", bound_value(s["upper"]) * half))
+            .when(s["lower"].isNotNull(), pair("lower_bound", bound_value(s["lower"])))
+            .when(s["left"].isNotNull(), pair("range", (number_of(s["left"]) + number_of(s["right"])) * half))
+            .otherwise(pair("single", number_of(t)))
+        )
 
-def with_parsed(df: DataFrame, specs: list[tuple[str, Column, str]]) -> DataFrame:
+    def finish(c: Column, fe: Column) -> Column:
+        form, exact = fe["form"], fe["estimate"]
+        rounded = (
+            F.when(kind == 0, F.bround(exact, 0))
+            .when(kind == 1, F.bround(exact, 2))
+            .when(kind == 2, F.bround(exact, 4))
+            .otherwise(exact)
+        ).try_cast("decimal(28,4)")
+        ok = ~form.isin("empty", "percent", "error") & exact.isNotNull() & rounded.isNotNull()
+        return F.struct(
+            c.alias("canonical"),
+            F.when(ok, form).when(form == "empty", "empty").otherwise("error").alias("form"),
+            F.when(form == "empty", "empty").when(ok, "success").otherwise("error").alias("status"),
+            F.when(form == "empty", REASON_EMPTY)
+            .when(form == "percent", REASON_PERCENT)
+            .when(ok, "")
+            .otherwise(REASON_UNPARSED)
+            .alias("reason"),
+            F.when(ok, exact.cast("double")).alias("estimate"),
+            F.when(ok, exact).alias("exact"),
+            F.when(ok, rounded).alias("value"),
+            F.when(kind == 3, number_of(c).cast("double")).alias("number"),
+        )
+
+    return _bind(
+        canonical_of_normalised(text),
+        lambda c: _bind(
+            shapes(F.when(rate, F.regexp_replace(c, "%", "")).otherwise(c)),
+            lambda s: _bind(form_and_estimate(c, s), lambda fe: finish(c, fe)),
+        ),
+    )
+
+
+def parse_texts(texts: Column, kinds: Column) -> Column:
+    """Element-wise parse of an array of NFKC-normalised cell texts, with a
+    parallel array of kind codes (``KIND_CODES``)."""
+    return F.transform(texts, lambda t, i: _parse_one(t, F.get(kinds, i)))
+
+
+def with_parsed(df: DataFrame, specs: list[tuple[str, Column, str]], normalised: bool = False) -> DataFrame:
     """Add one parsed struct column per spec ``(name, raw cell, kind)``.
 
     ``kind`` is ``count`` or ``amount`` (absolute measures with the percent
     check, rounded to 0 or 2 places), ``rate`` (percent dropped, bounds
     without unit, 4 places) or ``absolute`` (absolute rules without the
     percent check, unrounded).  Each struct holds canonical, form, status,
-    reason, number (the whole text read as one number), estimate (double),
-    exact (decimal) and value (rounded decimal, null unless success).
+    reason, estimate (double), exact (decimal), value (rounded decimal, null
+    unless success) and number (for ``absolute``: the whole text read as one
+    number).  With ``normalised`` the raw cells are already NFKC and trimmed.
 
-    The work runs as a few stacked projections over named intermediate
-    columns, so every regular expression is evaluated once per cell and the
-    generated code stays small.
+    All cells of a row travel as one array: NFKC runs once per row (in
+    Python only when some cell needs it) and one lambda parses every
+    element, so the plan has the same size for one measure or twenty.
     """
     names = [n for n, _, _ in specs]
-    kinds = {n: k for n, _, k in specs}
-
-    def tmp(name: str, stage: str) -> str:
-        return f"__{name}_{stage}"
-
-    out = df.select("*", *[canonical_text(raw).alias(tmp(n, "c")) for n, raw, _ in specs])
-    text_cols = []
-    for n in names:
-        c = F.col(tmp(n, "c"))
-        text_cols.append((F.regexp_replace(c, "%", "") if kinds[n] == "rate" else c).alias(tmp(n, "t")))
-    out = out.select("*", *text_cols)
-
-    stage = []
-    for n in names:
-        rate = kinds[n] == "rate"
-        t = F.col(tmp(n, "t"))
-        unit = "()" if rate else _UNIT
-        fields = (
-            _grab(t, "^(?:<|≤)" + _NUM + unit + "$", "u1")
-            + _grab(t, "^" + _NUM + unit + "以下$", "u2")
-            + _grab(t, "^(?:>|≥)" + _NUM + unit + "$", "l1")
-            + _grab(t, "^" + _NUM + unit + "以上$", "l2")
-            + _grab(t, "^" + _SNUM + _UNIT + "$", "s")
-            + [
-                t.contains("~").alias("tilde"),
-                t.rlike(_SPLIT).alias("dash"),
-                F.substring_index(t, "~", 1).alias("tl"),
-                F.regexp_extract(t, r"(?s)^[^~]*~(.*)$", 1).alias("tr"),
-                F.regexp_extract(t, _SPLIT, 1).alias("dl"),
-                F.regexp_extract(t, _SPLIT, 2).alias("dr"),
-                is_empty_marker(F.col(tmp(n, "c"))).alias("empty"),
-                is_empty_marker(t).alias("t_empty"),
-                F.col(tmp(n, "c")).contains("%").alias("pct"),
-            ]
-        )
-        stage.append(F.struct(*fields).alias(tmp(n, "x")))
-    out = out.select("*", *stage)
-
-    sides = []
-    for n in names:
-        x = F.col(tmp(n, "x"))
-        left = F.when(x["tilde"], x["tl"]).when(x["dash"], x["dl"])
-        right = F.when(x["tilde"], x["tr"]).when(x["dash"], x["dr"])
-        pattern = "^" + _SNUM + _UNIT + "$"
-        sides.append(F.struct(*_grab(left, pattern, "a"), *_grab(right, pattern, "b")).alias(tmp(n, "y")))
-    out = out.select("*", *sides)
-
-    final = []
-    half = F.lit(0.5).cast("decimal(1,1)")
-    for n in names:
-        kind = kinds[n]
-        x, y = F.col(tmp(n, "x")), F.col(tmp(n, "y"))
-        canon = F.col(tmp(n, "c"))
-        u1, u1d, u1x = _values(x, "u1")
-        u2, u2d, u2x = _values(x, "u2")
-        l1, l1d, l1x = _values(x, "l1")
-        l2, l2d, l2x = _values(x, "l2")
-        sm, sd, sx = _values(x, "s")
-        am, ad, ax = _values(y, "a")
-        bm, bd, bx = _values(y, "b")
-        is_range = x["tilde"] | x["dash"]
-        form = (
-            F.when(canon.isNull() | x["empty"], "empty")
-            .when(x["t_empty"], "error")
-            .when(u1 | u2, "upper_bound")
-            .when(l1 | l2, "lower_bound")
-            .when(is_range & am & bm, "range")
-            .when(is_range, "error")
-            .when(sm, "single")
-            .otherwise("error")
-        )
-        estimate = (
-            F.when(form == "upper_bound", F.coalesce(u1d, u2d) / 2)
-            .when(form == "lower_bound", F.coalesce(l1d, l2d))
-            .when(form == "range", (ad + bd) / 2)
-            .when(form == "single", sd)
-        )
-        exact = (
-            F.when(form == "upper_bound", F.coalesce(u1x, u2x) * half)
-            .when(form == "lower_bound", F.coalesce(l1x, l2x))
-            .when(form == "range", (ax + bx) * half)
-            .when(form == "single", sx)
-        ).cast("decimal(38,9)")
-        ok = (form != "empty") & (form != "error") & exact.isNotNull()
-        status = F.when(form == "empty", "empty").when(ok, "success").otherwise("error")
-        reason = F.when(form == "empty", REASON_EMPTY).when(ok, "").otherwise(REASON_UNPARSED)
-        if kind in ("count", "amount"):
-            status = F.when(x["pct"] & ~x["empty"], "error").otherwise(status)
-            reason = F.when(x["pct"] & ~x["empty"], REASON_PERCENT).otherwise(reason)
-        scale = {"count": 0, "amount": 2, "rate": 4}.get(kind)
-        value = F.when(status == "success", F.bround(exact, scale) if scale is not None else exact)
-        final.append(
-            F.struct(
-                canon.alias("canonical"),
-                F.when(ok, form).when(form == "empty", "empty").otherwise("error").alias("form"),
-                status.alias("status"),
-                reason.alias("reason"),
-                F.when(sm, sd).alias("number"),
-                F.when(ok, estimate).alias("estimate"),
-                F.when(ok, exact).alias("exact"),
-                value.cast("decimal(28,4)").alias("value"),
-            ).alias(n)
-        )
-    out = out.select("*", *final)
-    return out.drop(*[tmp(n, s) for n in names for s in ("c", "t", "x", "y")])
+    raws = F.array(*[raw.cast("string") for _, raw, _ in specs])
+    texts = raws if normalised else nfkc_strip_array(raws)
+    kinds = F.array(*[F.lit(KIND_CODES[k]) for _, _, k in specs])
+    out = df.select("*", parse_texts(texts, kinds).alias("__parsed"))
+    return out.select(
+        *[c for c in df.columns], *[F.get(F.col("__parsed"), i).alias(n) for i, n in enumerate(names)]
+    )

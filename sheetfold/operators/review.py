@@ -33,9 +33,10 @@ def reply_log(review_replies: DataFrame) -> DataFrame:
     return unique.withColumn("parsed", parsed)
 
 
-def latest_replies(log: DataFrame, task: str, keys: list[str]) -> DataFrame:
+def latest_replies(log: DataFrame, task: str | None, keys: list[str]) -> DataFrame:
     """Per request key: the latest ok reply (``ok``) and the latest failed
-    one (``failed``: status error or timeout), each a struct or null."""
+    one (``failed``: status error or timeout), each a struct or null.
+    ``task`` None keeps replies of every task (put task in ``keys``)."""
     order = F.struct("replied_at", "reply_id")
     body = F.struct(
         "reply_id",
@@ -45,7 +46,7 @@ def latest_replies(log: DataFrame, task: str, keys: list[str]) -> DataFrame:
         F.col("parsed.strict").alias("strict"),
         F.col("parsed.confidence").alias("confidence"),
     )
-    mine = log.where(F.col("task") == task)
+    mine = log if task is None else log.where(F.col("task") == task)
     ok = mine.where(F.col("status") == "ok").groupBy(*keys).agg(F.max_by(body, order).alias("ok"))
     failed = (
         mine.where(F.col("status").isin("error", "timeout"))

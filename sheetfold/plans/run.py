@@ -14,9 +14,9 @@ the file or sheet key, where adaptive execution splits skewed partitions.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +26,7 @@ from ..functions.text import display_array, display_form, key_of_display
 from ..operators import classify, detection, layout, review
 from ..operators.classify import CATEGORIES, OTHER
 from ..sources.catalog import file_catalog
+from ..session import shared_folder
 from ..sources.tables import Inputs, read_inputs
 
 # Canonical measures of keyword reports, and whether each is an amount.
@@ -54,7 +55,7 @@ def _zero(field: str) -> Column:
 
 
 def _typed(value: Column, field: str) -> Column:
-    return value.cast("decimal(28,2)") if field in AMOUNT_FIELDS else value.cast("bigint")
+    return value.try_cast("decimal(28,2)") if field in AMOUNT_FIELDS else value.try_cast("bigint")
 
 
 class ConsolidationRun:
@@ -84,7 +85,8 @@ class ConsolidationRun:
         self.column_threshold = column_threshold
         self.month_threshold = month_threshold
         self.broadcast_rows = broadcast_rows
-        self._persisted: list[DataFrame] = []
+        self._folder: str | None = None
+        self._written: list[str] = []
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, **params) -> "ConsolidationRun":
@@ -92,24 +94,36 @@ class ConsolidationRun:
 
     # ------------------------------------------------------------------ utils
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Persist a table that several outputs reuse (recomputed from its
-        lineage if an executor holding it is lost)."""
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(kept)
-        return kept
+        """Write a table that several outputs reuse to the run's folder in
+        the shared storage and read it back.
+
+        The written table cuts the lineage (later plans start from a Parquet
+        scan, with column pruning, instead of repeating the derivation), and
+        it survives the loss of any executor."""
+        if self._folder is None:
+            self._folder = f"{shared_folder(self.spark)}/sheetfold-run-{uuid.uuid4().hex}"
+        path = f"{self._folder}/t{len(self._written):03d}"
+        df.write.mode("overwrite").parquet(path)
+        self._written.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def _small(self, df: DataFrame) -> DataFrame:
-        """Broadcast a per-file or per-sheet table when it fits, else leave
-        the join to a shuffle."""
+        """Broadcast a per-file or per-sheet table when its row count (read
+        from the written table's metadata) shows it fits; beyond that the
+        join is left to a shuffle on its key."""
         kept = self._keep(df)
-        if kept.limit(self.broadcast_rows + 1).count() <= self.broadcast_rows:
+        if kept.count() <= self.broadcast_rows:
             return F.broadcast(kept)
         return kept
 
     def release(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
+        """Delete the intermediate tables this run wrote."""
+        if self._folder is not None:
+            jvm = self.spark._jvm
+            path = jvm.org.apache.hadoop.fs.Path(self._folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._folder = None
+        self._written.clear()
 
     def _label(self, rule_set: str, field: str) -> str:
         return self.rules.label(rule_set, field)
@@ -609,33 +623,37 @@ class ConsolidationRun:
 
     def keyword_full(self) -> DataFrame:
         """Raw cells as a header -> text map beside the unzeroed measures."""
-        header = F.col("header_row")
-        shown = F.transform(
-            header,
-            lambda h, i: F.when(display_form(h) == "", F.concat(F.lit("Unnamed: "), i.cast("string"))).otherwise(
-                display_form(h)
-            ),
+        layout_rows = self.jd_layout.select(
+            "file_id", "sheet_idx", "header_row", display_array(F.col("header_row")).alias("_shown")
+        )
+        named = F.transform(
+            "_shown", lambda h, i: F.when(h == "", F.concat(F.lit("Unnamed: "), i.cast("string"))).otherwise(h)
         )
+        layout_rows = layout_rows.select("file_id", "sheet_idx", "header_row", named.alias("_named"))
+
         # a repeated header gets .1, .2 ... in column order
+        def earlier(h, i):
+            return F.size(F.filter(F.slice(F.col("_named"), 1, i), lambda p: p == h))
+
         dedup = F.transform(
-            shown,
-            lambda h, i: F.when(
-                F.size(F.filter(F.slice(shown, 1, i), lambda p: p == h)) > 0,
-                F.concat(h, F.lit("."), F.size(F.filter(F.slice(shown, 1, i), lambda p: p == h)).cast("string")),
-            ).otherwise(h),
+            "_named",
+            lambda h, i: F.when(earlier(h, i) > 0, F.concat(h, F.lit("."), earlier(h, i).cast("string"))).otherwise(h),
         )
-        raw_map = F.map_from_arrays(dedup, F.transform(dedup, lambda _, i: F.get(F.col("cells"), i)))
+        layout_rows = layout_rows.select("file_id", "sheet_idx", "header_row", dedup.alias("_names"))
+        raw_map = F.map_from_arrays(F.col("_names"), F.transform("_names", lambda _, i: F.get(F.col("cells"), i)))
         rows = (
             self.routed_rows.where(
                 (F.col("platform") == "jd") & (F.col("row_idx") >= 1) & F.exists("cells", lambda c: c.isNotNull())
             )
             .join(self.unreadable_files.select("file_id"), "file_id", "left_anti")
-            .join(self.jd_layout.select("file_id", "sheet_idx", "header_row"), SHEET, "left")
+            .join(layout_rows, SHEET, "left")
             .select(
                 "file_id",
                 "sheet_idx",
                 "row_idx",
-                F.when(header.isNotNull(), raw_map).otherwise(F.create_map().cast("map<string,string>")).alias("raw"),
+                F.when(F.col("header_row").isNotNull(), raw_map)
+                .otherwise(F.create_map().cast("map<string,string>"))
+                .alias("raw"),
             )
         )
         parsed = self.keyword_rows.join(

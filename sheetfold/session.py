@@ -24,6 +24,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sheet
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
@@ -37,13 +38,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sheet
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and written tables.
 
-    It is read from ``spark.checkpoint.dir``.  Only when the session has
-    none (a local session) is a fresh folder created and set."""
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+    It is read from the session (``spark.checkpoint.dir`` or the context's
+    checkpoint directory).  Only a local session without one gets a fresh
+    folder of its own; a cluster session must name one, because executors
+    cannot share a machine-local folder."""
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
         folder = tempfile.mkdtemp(prefix="sheetfold-")
+        spark.conf.set("spark.checkpoint.dir", folder)
         spark.sparkContext.setCheckpointDir(folder)
-        folder = spark.sparkContext.getCheckpointDir() or folder
     return folder.rstrip("/")
