@@ -21,14 +21,25 @@ from ..functions.text import display_form, key_of_display, match_key
 from ..operators import layout, review
 from ..operators.classify import CATEGORIES, OTHER
 from ..sources.catalog import archive_members, file_catalog as catalog_of, input_problems
+from ..sources.tables import spread
 from .run import KEYWORD_MEASURES, PRODUCT_MEASURES, ConsolidationRun, _merge_platforms
 
 _RUNS: dict[tuple, ConsolidationRun] = {}
 _LOCK = threading.Lock()
 
 
+_RUN_DEFAULTS = {
+    "review": False,
+    "min_platform_confidence": review.PLATFORM_THRESHOLD,
+    "category_threshold": review.CATEGORY_THRESHOLD,
+    "column_threshold": review.COLUMN_THRESHOLD,
+    "month_threshold": review.MONTH_THRESHOLD,
+}
+
+
 def run_for(spark: SparkSession, folder: str, **params) -> ConsolidationRun:
     """The shared run object of a session, input folder and parameters."""
+    params = {**_RUN_DEFAULTS, **params}
     key = (id(spark), folder.rstrip("/"), tuple(sorted(params.items())))
     with _LOCK:
         run = _RUNS.get(key)
@@ -85,7 +96,7 @@ def _distinct_cell_texts(spark: SparkSession, folder: str) -> DataFrame:
     are de-duplicated before the shuffle, and the distinct runs as a
     partial aggregate, so a text repeated in a third of all rows costs
     one record per task."""
-    rows = _read(spark, folder, "sheet_rows")
+    rows = spread(_read(spark, folder, "sheet_rows"))
     return (
         rows.select(F.explode(F.array_distinct(F.filter("cells", lambda c: c.isNotNull()))).alias("raw"))
         .distinct()
