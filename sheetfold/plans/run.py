@@ -1336,7 +1336,7 @@ class ConsolidationRun:
         facts = self.rule_facts
         plat = facts.where(platform.isNull()).select(
             F.lit("platform").alias("task"),
-            F.lit(None).cast("string").alias("platform"),
+            F.col("schema_winner").alias("platform"),
             F.col("file_key").alias("subject"),
             F.lit(None).cast("string").alias("sheet"),
             "file_id",
@@ -1399,12 +1399,12 @@ class ConsolidationRun:
             F.col("audit_status").alias("status"),
             "reply",
         )
-        facts = self.file_facts.select("file_id", F.col("platform").alias("_detected"), "month_file", "month_folder", "source")
+        facts = self.file_facts.select("file_id", F.col("platform").alias("_detected"), "month_file", "month_folder", "source", "schema_winner")
         plat = (
             self.platform_override.join(facts, "file_id", "left")
             .select(
                 F.lit("platform").alias("task"),
-                F.lit(None).cast("string").alias("platform"),
+                F.col("schema_winner").alias("platform"),
                 F.col("file_key").alias("subject"),
                 F.lit(None).cast("string").alias("sheet"),
                 F.lit("unknown").alias("rule_result"),

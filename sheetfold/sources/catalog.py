@@ -109,3 +109,52 @@ def input_problems(export_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
         "row_idx",
         F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"),
     )
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names)
+# stating the same results as file_catalog, archive_members and input_problems.
+_IS_DATA_SQL = (
+    "(lower(extension) IN ('.xlsx', '.xls', '.csv')"
+    " AND NOT list_contains(list_transform(string_split(file_key, '/'), lambda s: lower(s)), '__macosx')"
+    " AND NOT starts_with(file, '~$') AND NOT starts_with(file, '.'))"
+)
+
+CURRENT_DATA_FILES_SQL = f"""
+SELECT file_id, file_key, relative_path, file, parent_dir, lower(extension) AS extension, archive, uploaded_at
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_key ORDER BY uploaded_at DESC, file_id DESC) AS version
+    FROM export_files
+    WHERE {_IS_DATA_SQL}
+)
+WHERE version = 1
+"""
+
+ARCHIVE_MEMBER_CHECK_SQL = f"""
+SELECT archive, relative_path, file_id,
+       is_data AND NOT escapes AS accepted,
+       CASE WHEN is_data AND NOT escapes THEN NULL WHEN NOT is_data THEN 'junk' ELSE 'unsafe_path' END AS reason
+FROM (
+    SELECT *, {_IS_DATA_SQL} AS is_data,
+           starts_with(relative_path, '/') OR list_contains(string_split(relative_path, '/'), '..') AS escapes
+    FROM export_files
+    WHERE archive IS NOT NULL
+)
+"""
+
+UNUSABLE_ROWS_SQL = f"""
+WITH files AS (SELECT file_id, {_IS_DATA_SQL} AS is_data FROM export_files),
+rows AS (
+    SELECT r.file_id, r.sheet_idx, r.row_idx, r.cells IS NOT NULL AS has_cells, f.is_data,
+           count(*) OVER (PARTITION BY r.file_id, r.sheet_idx, r.row_idx) AS copies
+    FROM sheet_rows r LEFT JOIN files f ON r.file_id = f.file_id
+)
+SELECT 'sheet_rows' AS source, file_id, sheet_idx, row_idx, 'orphan_row' AS reason FROM rows WHERE is_data IS NULL
+UNION ALL
+SELECT 'sheet_rows', file_id, sheet_idx, row_idx, 'not_a_data_file' FROM rows WHERE is_data = false
+UNION ALL
+SELECT 'sheet_rows', file_id, sheet_idx, row_idx, 'bad_position' FROM rows WHERE sheet_idx < 0 OR row_idx < 0
+UNION ALL
+SELECT 'sheet_rows', file_id, sheet_idx, row_idx, 'duplicate_position' FROM rows WHERE copies > 1
+UNION ALL
+SELECT 'sheet_rows', file_id, sheet_idx, row_idx, 'marker_with_cells' FROM rows WHERE row_idx IS NULL AND has_cells
+"""
