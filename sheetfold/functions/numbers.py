@@ -145,36 +145,56 @@ def _parse_one(text: Column, kind: Column) -> Column:
         )
 
     def finish(c: Column, fe: Column) -> Column:
-        form, exact = fe["form"], fe["estimate"]
-        rounded = (
-            F.when(kind == 0, F.bround(exact, 0))
-            .when(kind == 1, F.bround(exact, 2))
-            .when(kind == 2, F.bround(exact, 4))
-            .otherwise(exact)
-        ).try_cast("decimal(28,4)")
-        ok = ~form.isin("empty", "percent", "error") & exact.isNotNull() & rounded.isNotNull()
-        return F.struct(
-            c.alias("canonical"),
-            F.when(ok, form).when(form == "empty", "empty").otherwise("error").alias("form"),
-            F.when(form == "empty", "empty").when(ok, "success").otherwise("error").alias("status"),
-            F.when(form == "empty", REASON_EMPTY)
-            .when(form == "percent", REASON_PERCENT)
-            .when(ok, "")
-            .otherwise(REASON_UNPARSED)
-            .alias("reason"),
-            F.when(ok, exact.cast("double")).alias("estimate"),
-            F.when(ok, exact).alias("exact"),
-            F.when(ok, rounded).alias("value"),
-            F.when(kind == 3, number_of(c).cast("double")).alias("number"),
-        )
-
-    return _bind(
+        # lambdas get no common-subexpression elimination: bind the pair,
+        # the rounded value and the outcome once each
+        def rounded_of(f: Column) -> Column:
+            exact = f["estimate"]
+            rounded = (
+                F.when(kind == 0, F.bround(exact, 0))
+                .when(kind == 1, F.bround(exact, 2))
+                .when(kind == 2, F.bround(exact, 4))
+                .otherwise(exact)
+            ).try_cast("decimal(28,4)")
+            return F.struct(f["form"].alias("form"), exact.alias("exact"), rounded.alias("rounded"))
+
+        def outcome(v: Column) -> Column:
+            form = v["form"]
+            ok = ~form.isin("empty", "percent", "error") & v["exact"].isNotNull() & v["rounded"].isNotNull()
+            return F.struct(form.alias("form"), v["exact"].alias("exact"), v["rounded"].alias("rounded"), ok.alias("ok"))
+
+        def build(o: Column) -> Column:
+            form, exact, ok = o["form"], o["exact"], o["ok"]
+            return F.struct(
+                c.alias("canonical"),
+                F.when(ok, form).when(form == "empty", "empty").otherwise("error").alias("form"),
+                F.when(form == "empty", "empty").when(ok, "success").otherwise("error").alias("status"),
+                F.when(form == "empty", REASON_EMPTY)
+                .when(form == "percent", REASON_PERCENT)
+                .when(ok, "")
+                .otherwise(REASON_UNPARSED)
+                .alias("reason"),
+                F.when(ok, exact.cast("double")).alias("estimate"),
+                F.when(ok, exact).alias("exact"),
+                F.when(ok, o["rounded"]).alias("value"),
+                F.when(kind == 3, number_of(c).cast("double")).alias("number"),
+            )
+
+        return _bind(fe, lambda f: _bind(rounded_of(f), lambda v: _bind(outcome(v), build)))
+
+    full = _bind(
         canonical_of_normalised(text),
         lambda c: _bind(
             shapes(F.when(rate, F.regexp_replace(c, "%", "")).otherwise(c)),
             lambda s: _bind(form_and_estimate(c, s), lambda fe: finish(c, fe)),
         ),
     )
+    # null cells and plain numbers (the common case) skip the canonical
+    # rewrite and the rule chain; CASE evaluates only the branch it takes
+    return (
+        F.when(text.isNull(), finish(text, pair("empty", None)))
+        .when(text.rlike(_PLAIN), finish(text, pair("single", text.try_cast(_DEC))))
+        .otherwise(full)
+    )
 
 
 def parse_texts(texts: Column, kinds: Column) -> Column:

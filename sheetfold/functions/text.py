@@ -31,11 +31,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Characters whose NFKC form is themselves and that never combine with a
 # neighbour: ASCII, CJK unified ideographs, en and em dash, curly quotes,
-# less-or-equal and greater-or-equal, the yen sign, and the CJK comma,
-# full stop and bracket marks.
+# less-or-equal and greater-or-equal, the cent, pound and yen signs, and the
+# CJK comma, full stop and bracket marks.
 NFKC_STABLE_CLASS = (
     r"\x{0}-\x{7F}\x{4E00}-\x{9FFF}\x{2013}\x{2014}\x{2018}\x{2019}"
-    r"\x{201C}\x{201D}\x{2264}\x{2265}\x{A5}\x{3001}\x{3002}\x{300A}-\x{3011}"
+    r"\x{201C}\x{201D}\x{2264}\x{2265}\x{A2}\x{A3}\x{A5}\x{3001}\x{3002}\x{300A}-\x{3011}"
 )
 _STABLE_RE = "^[" + NFKC_STABLE_CLASS + "]*$"
 
@@ -71,23 +71,39 @@ def _nfkc_strip_all(arrays: pd.Series) -> pd.Series:
     return arrays.map(one, na_action="ignore")
 
 
+# Characters whose NFKC form is a single other character, applied in the
+# JVM: the full-width forms U+FF01-U+FF5E become U+0021-U+007E, the
+# ideographic space a space, and the full-width cent, pound and yen signs
+# their ordinary forms.
+_WIDE_FROM = "".join(chr(c) for c in range(0xFF01, 0xFF5F)) + "\u3000\uffe0\uffe1\uffe5"
+_WIDE_TO = "".join(chr(c) for c in range(0x21, 0x7F)) + " \u00a2\u00a3\u00a5"
+
+
+def narrow(text: Column) -> Column:
+    """Replace the one-to-one NFKC characters (full-width forms) in the JVM."""
+    return F.translate(text, _WIDE_FROM, _WIDE_TO)
+
+
 def is_nfkc_stable(text: Column) -> Column:
     """True when NFKC would leave the text unchanged (checked in the JVM)."""
     return text.rlike(_STABLE_RE)
 
 
 def nfkc_strip(text: Column) -> Column:
-    """NFKC and trim; Python runs only for texts outside the stable set."""
-    stable = is_nfkc_stable(text)
-    return F.when(stable, F.regexp_replace(text, _ASCII_TRIM_RE, "")).otherwise(
+    """NFKC and trim; Python runs only for texts that are still outside the
+    stable set after the full-width forms are narrowed in the JVM."""
+    narrowed = narrow(text)
+    stable = is_nfkc_stable(narrowed)
+    return F.when(stable, F.regexp_replace(narrowed, _ASCII_TRIM_RE, "")).otherwise(
         _nfkc_strip(F.when(~stable, text))
     )
 
 
 def nfkc_strip_array(cells: Column) -> Column:
     """Element-wise :func:`nfkc_strip` over an array of texts."""
-    all_stable = F.forall(cells, lambda c: c.isNull() | is_nfkc_stable(c))
-    trimmed = F.transform(cells, lambda c: F.regexp_replace(c, _ASCII_TRIM_RE, ""))
+    narrowed = F.transform(cells, narrow)
+    all_stable = F.forall(narrowed, lambda c: c.isNull() | is_nfkc_stable(c))
+    trimmed = F.transform(narrowed, lambda c: F.regexp_replace(c, _ASCII_TRIM_RE, ""))
     return F.when(all_stable, trimmed).otherwise(_nfkc_strip_all(F.when(~all_stable, cells)))
 
 

@@ -27,7 +27,7 @@ from ..operators import classify, detection, layout, review
 from ..operators.classify import CATEGORIES, OTHER
 from ..sources.catalog import file_catalog
 from ..session import shared_folder
-from ..sources.tables import Inputs, read_inputs
+from ..sources.tables import Inputs, needs_spreading, read_inputs, spread
 
 # Canonical measures of keyword reports, and whether each is an amount.
 KEYWORD_MEASURES = ("search_users", "searches", "click_users", "clicks", "gmv", "deals", "listings")
@@ -129,6 +129,16 @@ class ConsolidationRun:
         return self.rules.label(rule_set, field)
 
     # ---------------------------------------------------------------- catalog
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The decoded rows.  An input in fewer splits than the cores (a
+        small one) is spread over them once and written, so later steps do
+        not repeat the shuffle; a large input is used as it is."""
+        rows = self.inputs.sheet_rows
+        if needs_spreading(rows):
+            return self._keep(spread(rows))
+        return rows
+
     @cached_property
     def catalog(self) -> DataFrame:
         """Current data files (file_catalog)."""
@@ -138,7 +148,7 @@ class ConsolidationRun:
     def current_rows(self) -> DataFrame:
         """Sheet rows of current data files, with their file_key."""
         files = self._small(self.catalog.select("file_id", "file_key"))
-        return self.inputs.sheet_rows.join(files, "file_id", "inner")
+        return self.rows.join(files, "file_id", "inner")
 
     @cached_property
     def sheets(self) -> DataFrame:
@@ -374,7 +384,7 @@ class ConsolidationRun:
     @cached_property
     def routed_rows(self) -> DataFrame:
         """Sheet rows of files routed to a platform (platform_route)."""
-        return self.inputs.sheet_rows.join(
+        return self.rows.join(
             self.routed_files.select("file_id", "file_key", "platform", "month", "extension"), "file_id", "inner"
         )
 

@@ -146,16 +146,21 @@ class Inputs:
     rules: Rules
 
 
+def needs_spreading(df: DataFrame) -> bool:
+    """True when an input arrives in fewer splits than the session's
+    default parallelism (such as a single Parquet row group)."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a CPU-heavy input at least the session's default parallelism.
 
     A large input already arrives in many splits and is returned as it is
-    (no shuffle).  A small one, such as a single Parquet row group, would
-    otherwise run every per-row step in one task, so it is spread round
-    robin over the cores; that shuffle moves little data by definition."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+    (no shuffle).  A small one would otherwise run every per-row step in
+    one task, so it is spread round robin over the cores; that shuffle
+    moves little data by definition."""
+    if needs_spreading(df):
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 
@@ -181,4 +186,4 @@ def inputs_from_frames(export_files, sheet_rows, review_replies, field_aliases,
     rules = Rules.from_tables(field_aliases, category_terms, platform_markers)
     export_files = export_files.withColumn("uploaded_at", F.col("uploaded_at").cast("timestamp"))
     review_replies = review_replies.withColumn("replied_at", F.col("replied_at").cast("timestamp"))
-    return Inputs(export_files, spread(sheet_rows), review_replies, rules)
+    return Inputs(export_files, sheet_rows, review_replies, rules)

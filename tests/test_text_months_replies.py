@@ -75,3 +75,18 @@ def test_reply_confidence():
     assert reply_fields('{"category": "牙刷", "confidence": "高"}')[2] == 0.0
     assert reply_fields('{"items": [{"category": "牙膏", "confidence": 0.8}]}')[2] == 0.8
     assert reply_fields('{"confidence": NaN}')[2] == 0.0
+
+
+def test_nfkc_matches_python(spark):
+    import unicodedata
+
+    from sheetfold.functions.text import nfkc_strip, nfkc_strip_array
+
+    # made-up texts mixing full-width forms, combining marks and compatibility characters
+    texts = ["ＡＢＣ１２３", "Ａ́", "①②", "ﬁle", "　￥１，２００　", "２０２５年５月", "ｋｇ㎏", "plain 123", "　\t"]
+    df = spark.createDataFrame([(t, [t, "x"]) for t in texts], "t string, a array<string>")
+    rows = df.select("t", nfkc_strip(F.col("t")).alias("n"), nfkc_strip_array(F.col("a")).alias("na")).collect()
+    for r in rows:
+        expected = unicodedata.normalize("NFKC", r["t"]).strip()
+        assert r["n"] == expected
+        assert r["na"] == [expected, "x"]
