@@ -104,3 +104,18 @@ def test_review_gates(spark, small):
 @pytest.mark.parametrize("name", ["keyword_monthly_totals", "approx_distinct_keywords", "monthly_top_keywords"])
 def test_keyword_analytics_run(spark, small, name):
     assert getattr(T, name)(spark, small).count() > 0
+
+
+def test_shuffle_joins_give_the_same_tables(spark, small):
+    """With the broadcast bound at 0 every per-file and per-sheet join
+    shuffles instead; the results must not change."""
+    from sheetfold.plans.run import ConsolidationRun
+
+    shuffled = ConsolidationRun.open(spark, small, broadcast_rows=0)
+    try:
+        for name in ("keyword_clean", "product_reports", "monthly_merge", "error_report"):
+            left = sorted(map(tuple, getattr(T, name)(spark, small).collect()), key=repr)
+            right = sorted(map(tuple, getattr(shuffled, name)().collect()), key=repr)
+            assert left == right, name
+    finally:
+        shuffled.release()
