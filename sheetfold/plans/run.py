@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,6 +88,7 @@ class ConsolidationRun:
         self.broadcast_rows = broadcast_rows
         self._folder: str | None = None
         self._written: list[str] = []
+        self._persisted: list[DataFrame] = []
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, **params) -> "ConsolidationRun":
@@ -118,6 +120,9 @@ class ConsolidationRun:
 
     def release(self) -> None:
         """Delete the intermediate tables this run wrote."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
         if self._folder is not None:
             jvm = self.spark._jvm
             path = jvm.org.apache.hadoop.fs.Path(self._folder)
@@ -132,11 +137,15 @@ class ConsolidationRun:
     @cached_property
     def rows(self) -> DataFrame:
         """The decoded rows.  An input in fewer splits than the cores (a
-        small one) is spread over them once and written, so later steps do
-        not repeat the shuffle; a large input is used as it is."""
+        small one) is spread over them once and kept in memory and local
+        disk, so later steps do not repeat the shuffle; its lineage is one
+        scan and one repartition, cheap to recompute if an executor is
+        lost.  A large input is used as it is."""
         rows = self.inputs.sheet_rows
         if needs_spreading(rows):
-            return self._keep(spread(rows))
+            kept = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
+            self._persisted.append(kept)
+            return kept
         return rows
 
     @cached_property
