@@ -78,6 +78,7 @@ def input_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Per current file: its first sheet names and the top cells of its first sheets, the sample detection reads."""
     return run_for(spark, folder).schema_sample.select("file_key", "sheet_names", "sample_texts")
 
 
@@ -133,6 +134,7 @@ def rate_estimate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metric_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every resolved keyword measure cell: raw text, rounded value, and status (success, empty or error) with a reason."""
     return run_for(spark, folder).metric_cells().select(
         "file_key", "sheet", "row_idx", "field", "raw", "value", "status", "reason"
     )
@@ -140,11 +142,13 @@ def metric_validate(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------ months and topics
 def month_assign(spark: SparkSession, folder: str, review_on: bool = False) -> DataFrame:
+    """Report month of every current file (from its name, its folder, an accepted reply, or the unknown label) and where it came from."""
     facts = run_for(spark, folder, review=review_on).file_facts
     return facts.select("file_key", "month", F.col("month_source").alias("source"))
 
 
 def month_dimension(spark: SparkSession, folder: str, review_on: bool = False) -> DataFrame:
+    """Every month in use with its validity, a sort key that puts the unknown month last, and a display label."""
     months = month_assign(spark, folder, review_on).select("month").distinct()
     valid = is_valid_month(F.col("month"))
     return months.select(
@@ -157,15 +161,18 @@ def month_dimension(spark: SparkSession, folder: str, review_on: bool = False) -
 
 
 def topic_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic of every current file from its folder name, else from its file name."""
     return run_for(spark, folder).rule_facts.select("file_key", F.col("rule_topic").alias("topic"))
 
 
 # -------------------------------------------------------------- detection
 def platform_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Platform named by marker words in each file's folder and in its file name."""
     return run_for(spark, folder).rule_facts.select("file_key", "folder_platform", "file_platform")
 
 
 def platform_by_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Schema-marker hits of each platform in each file's sample, and the clear winner if any."""
     return run_for(spark, folder).rule_facts.select(
         "file_key",
         F.coalesce("jd_hits", F.lit(0)).cast("int").alias("jd_hits"),
@@ -176,27 +183,32 @@ def platform_by_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def platform_detect(spark: SparkSession, folder: str, review_on: bool = False) -> DataFrame:
+    """The detection table: platform, topic, rule source, confidence and manual flag per current file."""
     return run_for(spark, folder, review=review_on).file_facts.select(
         "file_key", "platform", "topic", "source", "confidence", "needs_confirm"
     )
 
 
 def platform_route(spark: SparkSession, folder: str, review_on: bool = False) -> DataFrame:
+    """Decoded rows of files routed to a platform, tagged with it; unknown files are left out."""
     return run_for(spark, folder, review=review_on).routed_rows.select(
         "platform", "file_key", "sheet_idx", "sheet", "row_idx", "cells", "load_error"
     )
 
 
 def manual_queue(spark: SparkSession, folder: str, review_on: bool = False) -> DataFrame:
+    """Files whose platform needs a person to confirm it, with the rule's verdict."""
     return run_for(spark, folder, review=review_on).manual_queue()
 
 
 def platform_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic reported for each platform: the first non-empty topic among its files."""
     return run_for(spark, folder).platform_topic.select("platform", "topic")
 
 
 # -------------------------------------------------------- keyword reports
 def drop_blank_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword-report data rows with at least one filled cell, keeping their row numbers."""
     run = run_for(spark, folder)
     rows = run.routed_rows.where(
         (F.col("platform") == "jd") & (F.col("row_idx") >= 1) & F.exists("cells", lambda c: c.isNotNull())
@@ -237,14 +249,17 @@ def sheet_union(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyword_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyword table by rules alone: lineage, keyword, seven cleaned measures, category."""
     return run_for(spark, folder).keyword_clean()
 
 
 def keyword_reports(spark: SparkSession, folder: str, review_on: bool = False) -> DataFrame:
+    """The keyword table of a run, with reviewed categories when review is on."""
     return run_for(spark, folder, review=review_on).keyword_clean()
 
 
 def keyword_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword rows with their raw cells by header beside the parsed measures (null when unparsed)."""
     return run_for(spark, folder).keyword_full()
 
 
@@ -261,34 +276,41 @@ def classify_priority(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_k_by_metric(spark: SparkSession, folder: str, review_on: bool = False) -> DataFrame:
+    """The ten leading keyword rows per sheet for each ranked metric, with their raw cells."""
     return run_for(spark, folder, review=review_on).top_k()
 
 
 def sheet_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per keyword sheet: rows, product column, measures found and missing, cells parsed and failed."""
     return run_for(spark, folder).sheet_quality()
 
 
 def keyword_category_monthly(spark: SparkSession, folder: str, review_on: bool = False) -> DataFrame:
+    """Keyword measures summed per month and category (other excluded), every observed month with all five categories."""
     return run_for(spark, folder, review=review_on).keyword_category_monthly()
 
 
 # --------------------------------------------------------- product grids
 def header_locate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product grid: the first row holding the date label (the header) and the data row under it."""
     out = run_for(spark, folder).header_locate()
     return out.select("file_key", F.col("sheet_idx").cast("int").alias("sheet_idx"), "header_row", "data_row", "accepted")
 
 
 def label_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product grid: the fine category next to its label in the first row."""
     out = run_for(spark, folder).label_lookup()
     return out.select("file_key", F.col("sheet_idx").cast("int").alias("sheet_idx"), "fine_category")
 
 
 def required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per located product header: the columns of the four measures, and which are missing."""
     out = run_for(spark, folder).required_columns()
     return out.withColumn("sheet_idx", F.col("sheet_idx").cast("int"))
 
 
 def product_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per accepted product grid: title, fine category, category and four measures."""
     out = run_for(spark, folder).product_detail()
     return out.withColumn("sheet_idx", F.col("sheet_idx").cast("int"))
 
@@ -310,11 +332,13 @@ def classify_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_keep_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Product records with only the last record kept per month and title."""
     out = run_for(spark, folder).dedup_keep_last()
     return out.withColumn("sheet_idx", F.col("sheet_idx").cast("int"))
 
 
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every member of each repeated (month, title) group of product records, the kept one marked."""
     out = run_for(spark, folder).duplicate_report()
     return out.select(
         "month", "title", "file_key", F.col("sheet_idx").cast("int").alias("sheet_idx"), "group_size", "kept"
@@ -322,35 +346,43 @@ def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_reports(spark: SparkSession, folder: str, review_on: bool = False) -> DataFrame:
+    """The product table of a run: de-duplicated records, reviewed categories when review is on."""
     return run_for(spark, folder, review=review_on).product_reports()
 
 
 def product_fine_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Product measures summed per month, fine category and category, other included."""
     return run_for(spark, folder).product_fine_monthly()
 
 
 def product_category_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Product measures summed per month and category (other excluded), densified, with lineage."""
     return run_for(spark, folder).product_category_monthly()
 
 
 # --------------------------------------------------- errors and incidents
 def cell_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per measure cell that could not be read, with its header, raw text and reason."""
     return run_for(spark, folder).cell_errors()
 
 
 def load_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents for unreadable files, refused files and product grids that fail layout checks."""
     return run_for(spark, folder).load_quarantine()
 
 
 def error_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Cell errors and incidents of both platforms in one table."""
     return run_for(spark, folder).error_report()
 
 
 def product_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Product incidents followed by duplicate notices."""
     return run_for(spark, folder).product_failures()
 
 
 def unclassified_rows(spark: SparkSession, folder: str, review_on: bool = False) -> DataFrame:
+    """Rows still in the other category, per platform, for follow-up."""
     return run_for(spark, folder, review=review_on).unclassified_rows()
 
 
@@ -401,18 +433,22 @@ def file_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------- rollups
 def grid_densify(spark: SparkSession, folder: str) -> DataFrame:
+    """Every observed month of each platform with the five categories in report order."""
     return run_for(spark, folder).grid_densify().select("platform", "month", "category", "category_order", "has_rows")
 
 
 def source_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """The files behind each monthly sum: count and the first twenty names."""
     return run_for(spark, folder).source_lineage()
 
 
 def monthly_merge(spark: SparkSession, folder: str, review_on: bool = False) -> DataFrame:
+    """Monthly rows of both platforms in one table, each with its own measures; never summed across platforms."""
     return run_for(spark, folder, review=review_on).monthly_merge()
 
 
 def top_k_merge(spark: SparkSession, folder: str, review_on: bool = False) -> DataFrame:
+    """The keyword rankings of all sheets in one table, tagged with platform, topic and metric."""
     return run_for(spark, folder, review=review_on).top_k_merge()
 
 
@@ -438,6 +474,7 @@ def _sales_value() -> F.Column:
 
 
 def category_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's share of its platform's monthly sales value."""
     merged = monthly_merge(spark, folder).select("platform", "topic", "month", "category", _sales_value().alias("value"))
     total = F.sum("value").over(Window.partitionBy("platform", "topic", "month"))
     return merged.select(
@@ -451,6 +488,7 @@ def category_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def month_over_month_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each category's monthly sales value against the previous calendar month."""
     merged = monthly_merge(spark, folder).where(is_valid_month(F.col("month")))
     current = merged.select("platform", "topic", "month", "category", _sales_value().alias("value"))
     previous = current.select(
@@ -475,6 +513,7 @@ def month_over_month_change(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_platform_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword gmv beside product revenue per month and category."""
     jd = keyword_category_monthly(spark, folder).select("month", "category", F.col("gmv").alias("jd_gmv"))
     dy = product_category_monthly(spark, folder).select("month", "category", F.col("revenue").alias("douyin_revenue"))
     return jd.join(dy, ["month", "category"], "full").select(
@@ -530,6 +569,7 @@ def keyword_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_top_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten leading keywords of each month by gmv and by search users."""
     totals = keyword_monthly_totals(spark, folder)
     entries = F.array(
         F.struct(F.lit("gmv").alias("metric"), F.col("gmv").cast("decimal(28,2)").alias("value")),
@@ -542,6 +582,7 @@ def monthly_top_keywords(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyword_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last month and number of months each keyword appears in."""
     totals = keyword_monthly_totals(spark, folder).where(is_valid_month(F.col("month")))
     return totals.groupBy("keyword_key").agg(
         F.min_by("keyword", "month").alias("keyword"),
@@ -625,30 +666,36 @@ def late_upload_report(spark: SparkSession, folder: str, grace_days: int = 60) -
 
 # ---------------------------------------------------------------- review
 def review_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The weak rule results a reviewer should look at, one row per distinct request."""
     return run_for(spark, folder).review_requests.select("task", "platform", "subject", "sheet", "file_id")
 
 
 def reply_json_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON object recovered from each logged reviewer reply."""
     log = review.reply_log(_read(spark, folder, "review_replies"))
     return log.select("reply_id", F.when(F.col("raw_reply").isNotNull(), review.parse_reply(F.col("raw_reply"))["json"]).alias("json"))
 
 
 def category_override(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviewer category decisions for weak keyword and product classifications."""
     return run_for(spark, folder).category_override().select(
         "platform", "subject", "rule_category", "model_category", "confidence", "accepted", "category", "status"
     )
 
 
 def platform_override(spark: SparkSession, folder: str, min_confidence: float = 0.75) -> DataFrame:
+    """Reviewer platform decisions for files the rules leave without a platform."""
     run = run_for(spark, folder, min_platform_confidence=min_confidence)
     return run.platform_override.select("file_key", "model_platform", "confidence", "accepted", "topic", "status")
 
 
 def column_override(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviewer column mappings that fill unresolved keyword fields with headers that exist."""
     return run_for(spark, folder).column_override.select("file_key", "sheet", "field", "header", "col_idx")
 
 
 def month_override(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviewer month decisions for files whose names give no month."""
     return run_for(spark, folder).month_override.select("file_key", "month", "confidence", "accepted", "status")
 
 
@@ -677,10 +724,12 @@ def optional_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """One audit event per review request: rule result, reply, decision and status."""
     return run_for(spark, folder).audit_log()
 
 
 def audit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of audit events, accepted events, errors and skipped requests."""
     log = audit_log(spark, folder)
     return log.agg(
         F.count(F.lit(1)).cast("bigint").alias("events"),
@@ -691,6 +740,7 @@ def audit_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_exceptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit events that were not accepted, split into rejected and error views."""
     log = audit_log(spark, folder).where(~F.col("accepted"))
     return log.select(
         F.when(F.col("status") == "error", "error").otherwise("rejected").alias("view"),
@@ -704,6 +754,7 @@ def audit_exceptions(spark: SparkSession, folder: str) -> DataFrame:
 
 # -------------------------------------------------------------- overview
 def run_overview(spark: SparkSession, folder: str, review_on: bool = False) -> DataFrame:
+    """One-row summary of a run: files by platform and outcome, reviews, queue and table sizes."""
     counts = run_for(spark, folder, review=review_on).overview_counts()
     summary = F.format_string(
         "files %d: jd %d, douyin %d, unknown %d, failed %d",
