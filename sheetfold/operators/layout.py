@@ -106,7 +106,10 @@ def wide_layout(resolved: DataFrame, keys: list[str], rules: Rules, rule_sets: l
 
 
 def contains_label(cells: Column, label_display: str) -> Column:
-    """True when some cell's display form contains the label."""
+    """True when some cell's display form contains the label (never when
+    the rules define no label)."""
+    if not label_display:
+        return F.lit(False)
     return F.exists(display_array(cells), lambda c: c.contains(label_display))
 
 
@@ -115,6 +118,8 @@ def fine_category(shown0: Column, shown1: Column, label_display: str) -> Column:
     else row 0 cells to its right; blanks and the label itself are skipped.
     Takes the display forms of rows 0 and 1 (``display_array``) as column
     references."""
+    if not label_display:
+        return F.lit(UNKNOWN_FINE_CATEGORY)
     shown1 = F.coalesce(shown1, F.array().cast("array<string>"))
     pos = F.array_position(shown0, label_display)
     below = F.get(shown1, (pos - 1).cast("int"))

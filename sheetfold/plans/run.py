@@ -491,6 +491,16 @@ class ConsolidationRun:
                 )
             )
         wide = layout.wide_layout(resolved, ["file_id", "sheet_idx"], self.rules, rule_sets)
+        # every field the keyword tables read gets a column, null when the
+        # rule tables do not define it
+        expected = (
+            [f"jd__{f}" for f in ("keyword",) + KEYWORD_MEASURES]
+            + [f"jd_rank__{m}" for m in RANK_METRICS]
+            + [f"jd_display__{f}" for f in RATE_METRICS]
+        )
+        for name in expected:
+            if name not in wide.columns:
+                wide = wide.withColumn(name, F.lit(None).cast("int"))
         return self._small(
             self.jd_header_rows.select("file_id", "sheet_idx", F.col("cells").alias("header_row")).join(
                 wide, ["file_id", "sheet_idx"], "left"

@@ -120,8 +120,9 @@ class Rules:
     def aliases_of(self, rule_set: str, field: str | None = None) -> list[Alias]:
         return [a for a in self.aliases if a.rule_set == rule_set and (field is None or a.field == field)]
 
-    def first_alias(self, rule_set: str, field: str) -> str:
-        return self.aliases_of(rule_set, field)[0].alias
+    def first_alias(self, rule_set: str, field: str) -> str | None:
+        found = self.aliases_of(rule_set, field)
+        return found[0].alias if found else None
 
     def terms_of(self, rule_set: str) -> list[Term]:
         return [t for t in self.terms if t.rule_set == rule_set]
@@ -134,8 +135,11 @@ class Rules:
         order = {"jd": 0, "douyin": 1}
         return sorted({m.platform for m in self.markers}, key=lambda p: (order.get(p, 9), p))
 
-    def label(self, rule_set: str, field: str) -> str:
-        return display_value(self.first_alias(rule_set, field))
+    def label(self, rule_set: str, field: str) -> str | None:
+        """Display form of a field's first alias; None when the rules have
+        none (the label is then never found)."""
+        alias = self.first_alias(rule_set, field)
+        return display_value(alias) if alias is not None else None
 
 
 @dataclass
