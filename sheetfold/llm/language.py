@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ BLOCK_BYTES = 4096
 # Zstandard's level for dictionaries and texts: lower ones miss matches.
 LEVEL = 5
 
+PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("accepted", pa.bool_())])
+
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -65,8 +67,8 @@ def predicted(text: Column, dictionaries: dict[str, bytes], min_margin: float =
     text when there is no dictionary.  Equal sizes go to the dictionary
     listed first."""
 
-    @F.pandas_udf("lang_pred string, score double, accepted boolean")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double, accepted boolean")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coders = []
         for lang, sample in dictionaries.items():
             content = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -84,7 +86,7 @@ def predicted(text: Column, dictionaries: dict[str, bytes], min_margin: float =
             return coders[place][0], 1 - 0.5 / (1 + 10 * margin), best < min_bytes or margin >= min_margin
 
         for texts in batches:
-            yield pd.DataFrame([language(t) for t in texts], columns=["lang_pred", "score", "accepted"])
+            yield pa.array([language(t.as_py()) for t in texts], PREDICTION)
 
     return predict(text)
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections import ChainMap
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cache
 from unicodedata import is_normalized
 
@@ -24,8 +24,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Characters of text encoded at once, and words remembered by a worker.
-BLOCK_CHARS, KNOWN_WORDS = 4_000_000, 800_000
+# Runs of letters whose ids a worker remembers, and texts encoded together:
+# both bound a worker's memory.
+KNOWN_RUNS, TEXTS_TOGETHER = 200_000, 1000
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -34,43 +35,33 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 LETTERS_AND_MARKS = re.compile(r"([^\W\d_]+)([!-/:-@\[-^`{-~]*)")
 
 
+def _words(text: pa.Scalar) -> list[str]:
+    return (text.as_py() or "").replace("\n", " ").split(" ")
+
+
 class WordEncoder:
     """Token ids of texts as little-endian unsigned 32-bit binary.
 
     For tokenizers that lower the case, drop white space and mark word ends:
     a text's ids are those of its space-separated words in a row, and a word's
     are those of its letters and of the marks behind them.  Each distinct
-    run of letters is therefore encoded once.  When the worker remembers
-    KNOWN_WORDS words, it encodes further ones anew in each block."""
+    run of letters is therefore encoded once, up to KNOWN_RUNS of them; further
+    ones are encoded once for every TEXTS_TOGETHER texts."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
+        self.tokenizer, self.known = Tokenizer.from_file(path), {}
         vocabulary = self.tokenizer.get_vocab()
         self.word_end = np.zeros(max(vocabulary.values()) + 1, bool)
         self.word_end[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        block: list[list[str]] = []
-        size = 0
-        for text in texts:
-            block.append((text or "").replace("\n", " ").split(" "))
-            size += len(text or "")
-            if size >= BLOCK_CHARS:
-                yield from self._encode_block(block)
-                block, size = [], 0
-        yield from self._encode_block(block)
-
-    def _encode_block(self, block: list[list[str]]) -> Iterator[bytes]:
-        new = self._encode_words(set().union(*block).difference(self.known))
-        if len(self.known) + len(new) <= KNOWN_WORDS:
-            self.known.update(new)
-            known = self.known
-        else:
-            known = ChainMap(new, self.known)
-        for words in block:
-            yield b"".join(map(known.__getitem__, words))
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        for start in range(0, len(texts), TEXTS_TOGETHER):
+            together = texts[start : start + TEXTS_TOGETHER]
+            ids = self._encode_words(set().union(*map(_words, together)))
+            for text in together:
+                yield b"".join(map(ids.__getitem__, _words(text)))
 
     def _encode_words(self, words: set[str]) -> dict[str, bytes]:
         parts: dict[str, tuple[str, str]] = {}
@@ -81,10 +72,14 @@ class WordEncoder:
                 parts[word] = found[1].lower() if word.isascii() else found[1], found[2]
             else:
                 whole.append(word)
-        letters = self._encode_runs(list({run for run, _ in parts.values()}))
-        marks = list({m for _, m in parts.values()})
-        plain = dict(zip([*whole, *marks], map(self._binary, self.tokenizer.encode_batch_fast([*whole, *marks], add_special_tokens=False))))
-        return {w: plain[w] for w in whole} | {w: letters[run] + plain[m] for w, (run, m) in parts.items()}
+        new = self._encode_runs(list({run for run, _ in parts.values()}.difference(self.known)))
+        runs = ChainMap(self.known, new)
+        if len(self.known) + len(new) <= KNOWN_RUNS:
+            self.known.update(new)
+            runs = self.known
+        plain = [*whole, *{marks for _, marks in parts.values()}]
+        ids = dict(zip(plain, map(self._binary, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False))))
+        return {w: ids[w] for w in whole} | {w: runs[run] + ids[marks] for w, (run, marks) in parts.items()}
 
     def _encode_runs(self, runs: list[str]) -> dict[str, bytes]:
         """Ids of runs of letters, many at a time: each ends with a word-end token."""
@@ -169,9 +164,9 @@ def pack(
         bins = HarmonicBins(capacity, TaskContext.get().partitionId() << 40)
         rows: list[tuple] = []
         for batch in batches:
-            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(s.as_py() for s in batch.column(1))):
+            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
                 rows.extend(bins.add(doc, ids + end))
-                if len(rows) >= 20_000:
+                if len(rows) >= 4000:
                     yield table(rows)
                     rows = []
         yield table([*rows, *bins.rest()])

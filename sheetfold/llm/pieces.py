@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
-# Words remembered by a worker; characters split at once.
-KNOWN_WORDS, BLOCK_CHARS = 800_000, 4_000_000
+# Words whose pieces a worker remembers, and texts encoded together: both
+# bound a worker's memory.
+KNOWN_WORDS, TEXTS_TOGETHER = 200_000, 1000
 
 # What a character without a piece costs beyond the lowest score.
 UNKNOWN_PENALTY = 10.0
@@ -78,16 +79,21 @@ class PieceModel:
             ids.extend([piece] if piece >= 0 else [self.byte_ids.get(b, self.unknown) for b in reversed(word[at].encode())])
         return ids[::-1]
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def words(self, text: pa.Scalar) -> list[str]:
+        return WORD.findall(self.normalize(text.as_py())) if text.is_valid else []
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Ids of each text as 32-bit integers."""
-        block = [WORD.findall(self.normalize(t)) if t else [] for t in texts]
-        new = {w: np.array(self.split(w), np.int32).tobytes() for w in set().union(*block).difference(self.known)}
-        known = ChainMap(new, self.known)
-        if len(self.known) + len(new) <= KNOWN_WORDS:
-            self.known.update(new)
-            known = self.known
-        for words in block:
-            yield b"".join(map(known.__getitem__, words))
+        for start in range(0, len(texts), TEXTS_TOGETHER):
+            together = texts[start : start + TEXTS_TOGETHER]
+            words = set().union(*map(self.words, together))
+            new = {w: np.array(self.split(w), np.int32).tobytes() for w in words.difference(self.known)}
+            known = ChainMap(self.known, new)
+            if len(self.known) + len(new) <= KNOWN_WORDS:
+                self.known.update(new)
+                known = self.known
+            for text in together:
+                yield b"".join(map(known.__getitem__, self.words(text)))
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -110,14 +116,7 @@ def encoded(text: Column, model: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = piece_model(model)
         for texts in batches:
-            data, block, size = [], [], 0
-            for text in texts:
-                block.append(text.as_py())
-                size += len(block[-1] or "")
-                if size >= BLOCK_CHARS:
-                    data.extend(pieces.encode(block))
-                    block, size = [], 0
-            data.extend(pieces.encode(block))
+            data = list(pieces.encode(texts))
             offsets = np.cumsum([0, *(len(d) // 4 for d in data)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(data), np.int32)), mask=texts.is_null())
 

@@ -16,11 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Hashed features, and words whose hashes a worker remembers.
-FEATURES, KNOWN_WORDS = 1 << 15, 400_000
+# Hashed features.
+FEATURES = 1 << 15
 
 UPPER, LOWER, DIGITS = (c.encode() for c in (string.ascii_uppercase, string.ascii_lowercase, string.digits))
 PROSE_MARKS = b" \n\t.,;:'\"()-"
@@ -31,16 +32,6 @@ def _place(name: str) -> int:
     return zlib.crc32(name.encode()) % FEATURES
 
 
-class Places(dict):
-    """Feature number of each word, remembered."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = place = _place("word " + word)
-        return place
-
-
 def structure(text: str, words: list[str], distinct: int) -> dict[str, float]:
     """Shares and sizes that tell prose from lists, shouting and loops."""
     data = text.encode()
@@ -58,7 +49,7 @@ def structure(text: str, words: list[str], distinct: int) -> dict[str, float]:
     }
 
 
-def features(text: str | None, metadata: Sequence, places: Places) -> tuple[np.ndarray, np.ndarray]:
+def features(text: str | None, metadata: Sequence) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers and values of one document.
 
     Distinct words share a fixed total weight; each statistic fills one of
@@ -66,7 +57,7 @@ def features(text: str | None, metadata: Sequence, places: Places) -> tuple[np.n
     text = text or ""
     words = text.split()
     distinct = set(words)
-    numbers = [places[w] for w in distinct]
+    numbers = [zlib.crc32(w.encode()) % FEATURES for w in distinct]
     fixed = [_place(f"{name} {int(16 * value)}") for name, value in structure(text, words, len(distinct)).items()]
     fixed += [_place(f"metadata {i} {value}") for i, value in enumerate(metadata) if value is not None and value == value]
     values = np.ones(len(numbers) + len(fixed))
@@ -106,8 +97,7 @@ def fit(
 
     @F.pandas_udf("numbers array<int>, amounts array<float>")
     def vectorized(texts: pd.Series, metadata: pd.Series) -> pd.DataFrame:
-        places = Places()
-        return pd.DataFrame([features(t, m, places) for t, m in zip(texts, metadata)], columns=["numbers", "amounts"])
+        return pd.DataFrame([features(t, m) for t, m in zip(texts, metadata)], columns=["numbers", "amounts"])
 
     key, label = labels.columns
     chosen = (
@@ -161,11 +151,10 @@ def scored(text: Column, model: FactorisationMachine, metadata_columns: Sequence
     on: 0 to 1, higher for label 1.  A null text scores as an empty one, null
     metadata as absent."""
 
-    @F.pandas_udf("double")
-    def score_texts(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        places = Places()
+    @F.arrow_udf("double")
+    def score_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, metadata in batches:
-            yield pd.Series([model.score(*features(t, m, places)) for t, m in zip(texts, metadata)], dtype="float64")
+            yield pa.array([model.score(*features(t.as_py(), m.as_py())) for t, m in zip(texts, metadata)], pa.float64())
 
     return score_texts(text, _metadata(metadata_columns))
 

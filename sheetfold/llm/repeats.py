@@ -10,9 +10,8 @@ repeated clauses, so phrases that happen to recur are left alone.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,8 @@ from pyspark.sql import functions as F
 CLAUSE = re.compile(r"[^.,;:!?\n]+[.,;:!?\n\s]*")
 CLAUSE_END = re.compile(r"[.,;:!?\n]+")
 
+CUT = pa.struct([("text", pa.string()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])))])
+
 # Shorter clauses have no hash of their own; they go with their neighbours.
 SHORTEST_CLAUSE = 3
 
@@ -62,6 +63,16 @@ def repeated_spans(text: str, repeated: set[int], min_words: int) -> list[tuple[
     return spans
 
 
+def without_repeats(text: str | None, repeated: list[int] | None, min_words: int) -> tuple:
+    """What is kept of a text, and the spans taken out."""
+    spans = repeated_spans(text, set(repeated or ()), min_words) if text else []
+    kept, at = [], 0
+    for start, length in spans:
+        kept.append(text[at:start])
+        at = start + length
+    return "".join([*kept, text[at:]]) if spans else text, [{"start": start, "length": length} for start, length in spans]
+
+
 def remove_repeats(docs: DataFrame, min_words: int = 25, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Documents without the passages that a document of smaller id has too.
 
@@ -74,22 +85,13 @@ def remove_repeats(docs: DataFrame, min_words: int = 25, id_column: str = "doc_i
     A clause common to any number of documents is one group of an aggregation,
     and the join back to its documents can be split by adaptive execution."""
 
-    @F.pandas_udf("array<long>")
-    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([clause_digests(t) for t in texts])
-
-    @F.pandas_udf("text string, removed array<struct<start:long,length:long>>")
-    def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, found in zip(texts, repeated):
-            spans = repeated_spans(text, set() if found is None else set(found.tolist()), min_words) if text else []
-            kept, at = [], 0
-            for start, length in spans:
-                kept.append(text[at:start])
-                at = start + length
-            rows.append(("".join([*kept, text[at:]]) if spans else text, [{"start": s, "length": n} for s, n in spans]))
-        return pd.DataFrame(rows, columns=["text", "removed"])
+    @F.arrow_udf("array<long>")
+    def digests(texts: pa.Array) -> pa.Array:
+        return pa.array((clause_digests(t.as_py()) for t in texts), pa.list_(pa.int64()), size=len(texts))
+
+    @F.arrow_udf("text string, removed array<struct<start:long,length:long>>")
+    def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+        return pa.array((without_repeats(t.as_py(), r.as_py(), min_words) for t, r in zip(texts, repeated)), CUT, size=len(texts))
 
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     clauses = docs.select("doc_id", F.explode(digests("text")).alias("digest"))

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,10 +50,10 @@ def fingerprint(text: str | None, shingle: int, seed: int = 42) -> int:
 def fingerprints(docs: DataFrame, shingle: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id`` and ``bits`` (the fingerprint as a long) of every document."""
 
-    @F.pandas_udf("long")
-    def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("long")
+    def simhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
+            yield pa.array((fingerprint(t.as_py(), shingle) for t in texts), pa.int64(), size=len(texts))
 
     return docs.select(F.col(id_column).alias("doc_id"), simhash(F.col(text_column)).alias("bits"))
 
