@@ -20,12 +20,14 @@ from sheetfold.session import shared_folder
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is clear; those without letters or between
     languages go."""
+    queries.small_batches(spark)
     dictionaries = language.learn_dictionaries(docs.where(~queries.held_out()))
     return docs.where(language.predicted(F.col("text"), dictionaries).accepted)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model scores at least one half."""
+    queries.small_batches(spark)
     labels = queries.table(spark, sf_dir, "labels").where(~queries.held_out())
     model = quality.fit(docs, labels.select("doc_id", "quality"), ["n_chars"])
     return docs.where(quality.scored(F.col("text"), model, ["n_chars"]) >= 0.5)
@@ -33,6 +35,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
+    queries.small_batches(spark)
     copies = simhash.near_duplicates(docs, shingle=3, max_distance=3).where("doc_id <> component_id")
     return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
@@ -40,6 +43,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def unrepeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier document has; one
     that consists of such passages goes."""
+    queries.small_batches(spark)
     cut = repeats.remove_repeats(docs).where("text is null or trim(text) <> '' or size(removed) = 0")
     return docs.drop("text", "n_chars").join(cut, "doc_id").select(
         *(F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in docs.columns)
@@ -48,6 +52,7 @@ def unrepeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces of all documents, with their places in training sequences."""
+    queries.small_batches(spark)
     return packing.pack(docs, queries.tokenizer_file("word_bpe_49k.json"))
 
 

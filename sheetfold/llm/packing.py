@@ -12,10 +12,11 @@ shorter sequences whose lengths are powers of two, which need no padding either.
 from __future__ import annotations
 
 import os
-import re
+import string
 from collections import ChainMap
 from collections.abc import Iterator
 from functools import cache
+from operator import add
 from unicodedata import is_normalized
 
 import numpy as np
@@ -26,19 +27,11 @@ from pyspark.sql import functions as F
 
 # Runs of letters whose ids a worker remembers, and texts encoded together:
 # both bound a worker's memory.
-KNOWN_RUNS, TEXTS_TOGETHER = 200_000, 1000
+KNOWN_RUNS, TEXTS_TOGETHER = 200_000, 2000
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-# A word of letters with ASCII marks behind it, such as "word" or "word,".
-LETTERS_AND_MARKS = re.compile(r"([^\W\d_]+)([!-/:-@\[-^`{-~]*)")
-
-
-def _words(text: pa.Scalar) -> list[str]:
-    return (text.as_py() or "").replace("\n", " ").split(" ")
-
-
 class WordEncoder:
     """Token ids of texts as little-endian unsigned 32-bit binary.
 
@@ -58,28 +51,30 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         for start in range(0, len(texts), TEXTS_TOGETHER):
-            together = texts[start : start + TEXTS_TOGETHER]
-            ids = self._encode_words(set().union(*map(_words, together)))
-            for text in together:
-                yield b"".join(map(ids.__getitem__, _words(text)))
+            together = [(t.as_py() or "").replace("\n", " ").split(" ") for t in texts[start : start + TEXTS_TOGETHER]]
+            ids = self._encode_words(set().union(*together))
+            for words in together:
+                yield b"".join(map(ids.__getitem__, words))
 
     def _encode_words(self, words: set[str]) -> dict[str, bytes]:
-        parts: dict[str, tuple[str, str]] = {}
-        whole = []
+        simple, runs, marks, whole = [], [], [], []
         for word in words:
-            found = LETTERS_AND_MARKS.fullmatch(word)
-            if found and found[1].isalpha() and found[1].lower().isalpha() and is_normalized("NFC", word):
-                parts[word] = found[1].lower() if word.isascii() else found[1], found[2]
+            run = word.rstrip(string.punctuation)
+            if run.isalpha() and (run.isascii() or run.lower().isalpha() and is_normalized("NFC", run)):
+                simple.append(word)
+                runs.append(run.lower() if run.isascii() else run)
+                marks.append(word[len(run) :])
             else:
                 whole.append(word)
-        new = self._encode_runs(list({run for run, _ in parts.values()}.difference(self.known)))
-        runs = ChainMap(self.known, new)
-        if len(self.known) + len(new) <= KNOWN_RUNS:
-            self.known.update(new)
-            runs = self.known
-        plain = [*whole, *{marks for _, marks in parts.values()}]
+        known, new = self.known, self._encode_runs(list(set(runs).difference(self.known)))
+        if len(known) + len(new) <= KNOWN_RUNS:
+            known.update(new)
+        else:
+            known = ChainMap(new, known)
+        plain = [*whole, *set(marks)]
         ids = dict(zip(plain, map(self._binary, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False))))
-        return {w: ids[w] for w in whole} | {w: runs[run] + ids[marks] for w, (run, marks) in parts.items()}
+        ids.update(zip(simple, map(add, map(known.__getitem__, runs), map(ids.__getitem__, marks))))
+        return ids
 
     def _encode_runs(self, runs: list[str]) -> dict[str, bytes]:
         """Ids of runs of letters, many at a time: each ends with a word-end token."""

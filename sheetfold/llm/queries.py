@@ -14,7 +14,19 @@ from pyspark.sql import functions as F
 from . import language, licenses, neighbours, packing, pieces, quality, repeats, simhash, vector_dedup
 
 
+# Rows that go to a Python worker at once.  Texts can be long, so Spark's
+# default of 10,000 rows may take gigabytes.
+BATCH_ROWS = 2000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Set BATCH_ROWS for the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder, in a session with small batches."""
+    small_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
