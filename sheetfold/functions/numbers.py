@@ -52,8 +52,9 @@ _UNSIGNED_WITH_UNIT = r"^([0-9]+(?:\.[0-9]+)?)(千|万|亿|[kKwW])?$"
 _UNSIGNED = r"^([0-9]+(?:\.[0-9]+)?)()$"
 _DASH_SPLIT = r"(?s)^(.*?[0-9])-([0-9].*)$"
 
-# Exact intermediate type: 22 integer and 8 fractional digits before units,
-# so unit factors and midpoints can never overflow a decimal(38, 6).
+# Exact types.  A number as it stands and every estimate have 26 integer and
+# 12 fractional digits; one that a unit multiplies has 22 and 8 before it.
+_EXACT = "decimal(38,12)"
 _DEC = "decimal(30,8)"
 
 
@@ -111,7 +112,7 @@ def _parse_one(text: Column, kind: Column) -> Column:
     def pair(form: str, value: Column | None) -> Column:
         return F.struct(
             F.lit(form).alias("form"),
-            (value if value is not None else F.lit(None)).cast("decimal(38,6)").alias("estimate"),
+            (value if value is not None else F.lit(None)).try_cast(_EXACT).alias("estimate"),
         )
 
     def shapes(t: Column) -> Column:
@@ -137,7 +138,7 @@ def _parse_one(text: Column, kind: Column) -> Column:
             F.when(is_empty_marker(c), pair("empty", None))
             .when(~rate & (kind != 3) & c.contains("%"), pair("percent", None))
             .when(t == "", pair("error", None))
-            .when(t.rlike(_PLAIN), pair("single", t.try_cast(_DEC)))
+            .when(t.rlike(_PLAIN), pair("single", t.try_cast(_EXACT)))
             .when(s["upper"].isNotNull(), pair("upper_bound", bound_value(s["upper"]) * half))
             .when(s["lower"].isNotNull(), pair("lower_bound", bound_value(s["lower"])))
             .when(s["left"].isNotNull(), pair("range", (number_of(s["left"]) + number_of(s["right"])) * half))
@@ -154,7 +155,7 @@ def _parse_one(text: Column, kind: Column) -> Column:
                 .when(kind == 1, F.bround(exact, 2))
                 .when(kind == 2, F.bround(exact, 4))
                 .otherwise(exact)
-            ).try_cast("decimal(28,4)")
+            ).try_cast("decimal(30,4)")
             return F.struct(f["form"].alias("form"), exact.alias("exact"), rounded.alias("rounded"))
 
         def outcome(v: Column) -> Column:
@@ -192,7 +193,7 @@ def _parse_one(text: Column, kind: Column) -> Column:
     # rewrite and the rule chain; CASE evaluates only the branch it takes
     return (
         F.when(text.isNull(), finish(text, pair("empty", None)))
-        .when(text.rlike(_PLAIN), finish(text, pair("single", text.try_cast(_DEC))))
+        .when(text.rlike(_PLAIN), finish(text, pair("single", text.try_cast(_EXACT))))
         .otherwise(full)
     )
 

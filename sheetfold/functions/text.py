@@ -37,13 +37,13 @@ NFKC_STABLE_CLASS = (
     r"\x{0}-\x{7F}\x{4E00}-\x{9FFF}\x{2013}\x{2014}\x{2018}\x{2019}"
     r"\x{201C}\x{201D}\x{2264}\x{2265}\x{A2}\x{A3}\x{A5}\x{3001}\x{3002}\x{300A}-\x{3011}"
 )
-_STABLE_RE = "^[" + NFKC_STABLE_CLASS + "]*$"
+_STABLE_RE = r"\A[" + NFKC_STABLE_CLASS + r"]*\z"
 
 # White space as Python's str.isspace() defines it: Unicode White_Space plus
 # the four ASCII information separators.
 WS_CLASS = r"\s\x{1C}-\x{1F}"
 _ASCII_WS = r"\t-\r\x{1C}-\x{1F} "
-_ASCII_TRIM_RE = "^[" + _ASCII_WS + "]+|[" + _ASCII_WS + "]+$"
+_ASCII_TRIM_RE = r"\A[" + _ASCII_WS + "]+|[" + _ASCII_WS + r"]+\z"
 
 # Texts that mean "no value" in exported sheets.
 NULL_WORDS = ("nan", "none", "null")

@@ -11,10 +11,12 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import shared_folder
+from ..session import shared_folder, table_exists
 from ..sources.tables import inputs_from_frames
 from . import tables as T
 from .run import ConsolidationRun
@@ -45,11 +47,11 @@ REVIEW_TABLES = (
 
 
 def _write_partition(df: DataFrame, path: str, run_id: str) -> int:
-    """Replace the ``run_id`` partition of a dataset; returns rows written
-    (read back from the written files' metadata)."""
-    tagged = df.withColumn("run_id", F.lit(run_id))
-    tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
-    return df.sparkSession.read.schema(tagged.schema).parquet(path).where(F.col("run_id") == run_id).count()
+    """Replace the ``run_id`` partition of a dataset, also by no rows at all;
+    returns the number of rows written."""
+    part = f"{path}/run_id={quote(run_id, safe=' ')}"
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(part)
+    return df.sparkSession.read.schema(df.schema).parquet(part).count()
 
 
 def publish_run(run: ConsolidationRun, output: str, run_id: str) -> DataFrame:
@@ -128,6 +130,12 @@ KEYWORD_TARGET_COLUMNS = [
 ]
 
 
+def stored_rows(spark: SparkSession, target: str, key: str) -> DataFrame:
+    """Rows of a stored table.  Every rewritten partition also holds a marker row
+    without a key, so that it is replaced even when nothing is left in it."""
+    return spark.read.parquet(target).where(F.col(key).isNotNull())
+
+
 def _bucket(file_key: F.Column, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(file_key), F.lit(buckets)).cast("int")
 
@@ -159,10 +167,7 @@ def upsert_keyword_rows(
         batch_versions = run.catalog.select(
             "file_key", F.col("file_id").alias("_new_id"), F.col("uploaded_at").alias("_new_at")
         )
-        try:
-            stored = spark.read.parquet(target)
-        except Exception:
-            stored = None
+        stored = stored_rows(spark, target, "file_key") if table_exists(spark, target) else None
         touched = batch_versions.select(_bucket(F.col("file_key"), buckets).alias("bucket")).distinct()
         if stored is None:
             merged = fresh_rows.withColumn("uploaded_at", F.lit(None).cast("timestamp"))
@@ -190,6 +195,7 @@ def upsert_keyword_rows(
             merged = spark.read.parquet(staging).drop("bucket")
         (
             merged.withColumn("bucket", _bucket(F.col("file_key"), buckets))
+            .unionByName(touched, allowMissingColumns=True)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
@@ -213,7 +219,7 @@ def file_version_upsert(spark: SparkSession, folder: str, batches: int = 3, targ
             spark, target, batch, read("sheet_rows"), read("field_aliases"), read("category_terms"),
             read("platform_markers"), read("review_replies"),
         )
-    return spark.read.parquet(target).select(*KEYWORD_TARGET_COLUMNS)
+    return stored_rows(spark, target, "file_key").select(*KEYWORD_TARGET_COLUMNS)
 
 
 MONTHLY_KEY = ["platform", "topic", "month", "category"]
@@ -223,12 +229,13 @@ def upsert_monthly(spark: SparkSession, target: str, fresh: DataFrame, touched_m
     """Rewrite the touched months of a stored monthly table, partitioned by
     month: each touched month's partition is replaced by its fresh rows
     (updates and inserts), so keys that no longer occur there disappear.
-    A touched month left with no fresh rows at all keeps its partition."""
+    A month left with no rows keeps a marker row; ``stored_rows`` drops it."""
     rows = fresh.join(F.broadcast(touched_months), "month", "left_semi").withColumn(
         "updated_run", F.lit(run_number).cast("bigint")
     )
     (
-        rows.write.mode("overwrite")
+        rows.unionByName(touched_months, allowMissingColumns=True)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
         .parquet(target)
@@ -271,4 +278,4 @@ def monthly_table_merge(spark: SparkSession, folder: str, batches: int = 3, targ
         "platform", "topic", "month", "category", "units", "revenue", "views", "orders",
         "search_users", "searches", "click_users", "clicks", "gmv", "deals", "listings", "updated_run",
     ]
-    return spark.read.parquet(target).select(*columns)
+    return stored_rows(spark, target, "platform").select(*columns)

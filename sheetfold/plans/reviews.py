@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import review
-from ..session import shared_folder
+from ..session import shared_folder, table_exists
 from . import tables as T
 
 # Executors run the reviewer wrapper without the package installed: ship
@@ -59,15 +59,18 @@ def obtain_replies(
     """Ask the reviewer for requests without a usable stored reply and
     append its replies to the Parquet store at ``store``.
 
-    A request is asked when it has no stored reply, or (with
-    ``retry_statuses``) when its latest stored reply has one of those
+    A request is asked when it has no stored reply or was skipped for want of
+    a reviewer that there is now, or (with ``retry_statuses``) when its latest stored reply has one of those
     statuses.  Returns the whole store afterwards."""
     spark = requests.sparkSession
     requests = requests.select(*REQUEST_KEY).distinct()
-    try:
-        stored = spark.read.schema(REPLY_SCHEMA).parquet(store)
-    except Exception:
-        stored = spark.createDataFrame([], REPLY_SCHEMA)
+    stored = (
+        spark.read.schema(REPLY_SCHEMA).parquet(store)
+        if table_exists(spark, store)
+        else spark.createDataFrame([], REPLY_SCHEMA)
+    )
+    if reviewer is not no_reviewer:
+        retry_statuses = (*retry_statuses, "skipped")
     latest = stored.groupBy(*REQUEST_KEY).agg(F.max_by("status", F.struct("replied_at", "reply_id")).alias("_last"))
     keyed = requests.join(latest, [requests[c].eqNullSafe(latest[c]) for c in REQUEST_KEY], "left").select(
         *[requests[c] for c in REQUEST_KEY], "_last"

@@ -455,7 +455,9 @@ class ConsolidationRun:
             )
         )
         mapping = F.create_map(*[x for a, f in field_of_alias.items() for x in (F.lit(a), F.lit(f))])
-        entries = entries.withColumn("field", mapping[F.col("alias")]).where(F.col("field").isNotNull())
+        entries = entries.withColumn("field", mapping[F.col("alias")]).where(
+            F.col("field").isNotNull() & (display_form(F.col("header")) != "")
+        )
         headers = (
             self.jd_headers.select("file_id", "sheet_idx", "col_idx", display_form(F.col("header")).alias("shown"))
             .groupBy("file_id", "sheet_idx", "shown")

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..plans.publish import upsert_monthly
+from ..plans.publish import stored_rows, upsert_monthly
 from ..plans.run import ConsolidationRun
+from ..session import table_exists
 from ..sources.tables import inputs_from_frames
 
 MONTHLY_COLUMNS = [
@@ -66,13 +67,11 @@ def start_upload_stream(
             new_ids = batch.select("file_id")
             touched = run.file_facts.join(new_ids, "file_id", "left_semi").select("month")
             # a platform whose topic changed restates every one of its months
-            try:
-                stored = spark.read.parquet(monthly_path)
+            if table_exists(spark, monthly_path):
+                stored = stored_rows(spark, monthly_path, "platform")
                 old_topics = stored.select("platform", F.col("topic").alias("_old")).distinct()
                 changed = run.platform_topic.join(old_topics, "platform").where(F.col("topic") != F.col("_old"))
                 touched = touched.unionByName(fresh.join(changed.select("platform"), "platform", "left_semi").select("month"))
-            except Exception:
-                pass
             upsert_monthly(spark, monthly_path, fresh, touched.distinct(), batch_id + 1)
         finally:
             run.release()
@@ -89,4 +88,4 @@ def start_upload_stream(
 
 def current_monthly(spark: SparkSession, state: str) -> DataFrame:
     """The merged monthly table the stream keeps current."""
-    return spark.read.parquet(f"{state}/monthly").select(*MONTHLY_COLUMNS)
+    return stored_rows(spark, f"{state}/monthly", "platform").select(*MONTHLY_COLUMNS)

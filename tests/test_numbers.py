@@ -30,6 +30,9 @@ CASES = [
     ("1~2万", "amount", "success", Decimal("10000.50"), 10000.5),
     ("2.665", "amount", "success", Decimal("2.66"), 2.665),
     ("2.675", "amount", "success", Decimal("2.68"), 2.675),
+    ("2.66500000001", "amount", "success", Decimal("2.67"), 2.66500000001),
+    ("0.12345678", "absolute", "success", None, 0.12345678),
+    ("1" + "0" * 24, "absolute", "success", None, 1e24),
     ("1万-2万", "count", "error", None, None),
     (">=1000", "count", "error", None, None),
     ("10万+", "count", "error", None, None),
