@@ -65,6 +65,10 @@ def month_label(month: Column) -> Column:
     ).otherwise(month)
 
 
-def month_start(month: Column) -> Column:
-    """Timestamp of the first instant of a valid month (UTC session)."""
-    return F.to_timestamp(F.concat(month, F.lit("-01")), "yyyy-MM-dd")
+DAY_MICROS = 86_400_000_000
+
+
+def month_end_micros(month: Column) -> Column:
+    """First instant after a valid month (UTC), in microseconds since 1970."""
+    next_month = F.add_months(F.to_date(F.concat(month, F.lit("-01"))), 1)
+    return F.unix_date(next_month).cast("long") * DAY_MICROS

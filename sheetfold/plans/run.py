@@ -6,10 +6,10 @@ rows, the product records) are built once per run object and reused by the
 outputs that need them; nothing is collected on the driver except the
 fixed rule vocabularies.
 
-Join strategy: per-file and per-sheet tables are small next to the sheet
-rows, so they are broadcast when a row count shows they fit
-(``broadcast_rows``); beyond that the plan falls back to a shuffle join on
-the file or sheet key, where adaptive execution splits skewed partitions.
+Join strategy: per-file and per-sheet tables are written first, so Spark
+knows their size in bytes and broadcasts those below its threshold; larger
+ones are joined by a shuffle on the file or sheet key, where adaptive
+execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -75,7 +75,6 @@ class ConsolidationRun:
         category_threshold: float = review.CATEGORY_THRESHOLD,
         column_threshold: float = review.COLUMN_THRESHOLD,
         month_threshold: float = review.MONTH_THRESHOLD,
-        broadcast_rows: int = 2_000_000,
     ):
         self.inputs = inputs
         self.rules = inputs.rules
@@ -85,7 +84,6 @@ class ConsolidationRun:
         self.category_threshold = category_threshold
         self.column_threshold = column_threshold
         self.month_threshold = month_threshold
-        self.broadcast_rows = broadcast_rows
         self._folder: str | None = None
         self._written: list[str] = []
         self._persisted: list[DataFrame] = []
@@ -109,15 +107,6 @@ class ConsolidationRun:
         self._written.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def _small(self, df: DataFrame) -> DataFrame:
-        """Broadcast a per-file or per-sheet table when its row count (read
-        from the written table's metadata) shows it fits; beyond that the
-        join is left to a shuffle on its key."""
-        kept = self._keep(df)
-        if kept.count() <= self.broadcast_rows:
-            return F.broadcast(kept)
-        return kept
-
     def release(self) -> None:
         """Delete the intermediate tables this run wrote."""
         for df in self._persisted:
@@ -156,7 +145,7 @@ class ConsolidationRun:
     @cached_property
     def current_rows(self) -> DataFrame:
         """Sheet rows of current data files, with their file_key."""
-        files = self._small(self.catalog.select("file_id", "file_key"))
+        files = self._keep(self.catalog.select("file_id", "file_key"))
         return self.rows.join(files, "file_id", "inner")
 
     @cached_property
@@ -384,7 +373,7 @@ class ConsolidationRun:
 
     @cached_property
     def routed_files(self) -> DataFrame:
-        return self._small(
+        return self._keep(
             self.file_facts.where(F.col("platform").isin("jd", "douyin")).select(
                 "file_id", "file_key", "platform", "month", "topic", "extension", "file"
             )
@@ -399,7 +388,7 @@ class ConsolidationRun:
 
     @cached_property
     def unreadable_files(self) -> DataFrame:
-        return self._small(
+        return self._keep(
             self.sheets.where(F.col("load_error").isNotNull())
             .groupBy("file_id")
             .agg(F.min("load_error").alias("load_error"))
@@ -503,7 +492,7 @@ class ConsolidationRun:
         for name in expected:
             if name not in wide.columns:
                 wide = wide.withColumn(name, F.lit(None).cast("int"))
-        return self._small(
+        return self._keep(
             self.jd_header_rows.select("file_id", "sheet_idx", F.col("cells").alias("header_row")).join(
                 wide, ["file_id", "sheet_idx"], "left"
             )
@@ -511,7 +500,10 @@ class ConsolidationRun:
 
     @cached_property
     def jd_parsed(self) -> DataFrame:
-        """Every non-blank keyword data row with its cells parsed."""
+        """Every non-blank keyword data row with its measures parsed.
+
+        The row's cells are stored once; the raw text of a measure is read
+        from them by its column."""
         rules = self.rules
         rows = self.routed_rows.where(
             (F.col("platform") == "jd")
@@ -528,6 +520,8 @@ class ConsolidationRun:
             "sheet",
             "row_idx",
             "month",
+            "cells",
+            kw_col.alias("keyword_col"),
             F.get(cells, kw_col).alias("keyword_raw"),
             F.get(F.col("header_row"), kw_col).alias("keyword_header"),
         ]
@@ -545,7 +539,7 @@ class ConsolidationRun:
                 # parse it again only where the two differ
                 cols.append(F.col(f"jd__{m}").eqNullSafe(rank_col).alias(f"rank_{m}_same"))
         for f in RATE_METRICS:
-            cols.append(F.get(cells, F.col(f"jd_display__{f}")).alias(f"{f}_raw"))
+            cols.append(F.col(f"jd_display__{f}").alias(f"{f}_col"))
         picked = rows.select(*cols).withColumn("keyword", display_form(F.col("keyword_raw")))
         specs = [(f"{f}_v", F.col(f"{f}_raw"), _kind(f)) for f in KEYWORD_MEASURES]
         for m in RANK_METRICS:
@@ -561,8 +555,21 @@ class ConsolidationRun:
             if m not in RATE_METRICS:
                 value = F.when(F.col(f"rank_{m}_same"), F.col(f"{m}_v.value")).otherwise(value)
             sorts.append(F.when(F.col(f"rank_{m}_col").isNotNull(), value).alias(f"rank_{m}_sort"))
-        parsed = parsed.select("*", *sorts, key_of_display(F.col("keyword")).alias("keyword_key"))
-        return self._keep(parsed.withColumn("rule", classify.classify_keyword(F.col("keyword_key"), rules)))
+        outcomes = [
+            F.struct(*[F.col(f"{f}_v.{part}").alias(part) for part in ("value", "status", "reason")]).alias(f"{f}_v")
+            for f in KEYWORD_MEASURES
+        ]
+        raw_columns = {f"{f}_raw": f"{f}_col" for f in ("keyword",) + DISPLAY_FIELDS}
+        raw_columns |= {f"rank_{m}_raw": f"rank_{m}_col" for m in RANK_METRICS}
+        again = {f"{f}_v" for f in KEYWORD_MEASURES} | {f"rank_{m}_{x}" for m in RANK_METRICS for x in ("v", "same")}
+        stored = parsed.select(
+            *[c for c in parsed.columns if c not in raw_columns and c not in again],
+            *outcomes,
+            *sorts,
+            key_of_display(F.col("keyword")).alias("keyword_key"),
+        )
+        stored = self._keep(stored.withColumn("rule", classify.classify_keyword(F.col("keyword_key"), rules)))
+        return stored.select("*", *[F.get("cells", F.col(col)).alias(raw) for raw, col in raw_columns.items()])
 
     @cached_property
     def jd_category_review(self) -> DataFrame:
@@ -579,38 +586,48 @@ class ConsolidationRun:
             .select("subject", F.col("rule.category").alias("rule_category"), F.col("rule.confidence").alias("rule_confidence"))
         )
 
+    @cached_property
+    def _weak_rule(self) -> Column:
+        """Keyword rows whose rule category needs a reviewer."""
+        return (F.col("rule.category") == OTHER) | (F.col("rule.confidence") < 0.7)
+
+    @cached_property
+    def jd_categorised(self) -> DataFrame:
+        """Parsed keyword rows with their final category and confidence.
+        Only rows with a weak rule result can have a reviewed one, so the
+        others take no part in that join."""
+        by_rule = self.jd_parsed.select(
+            "*", F.col("rule.category").alias("category"), F.col("rule.confidence").alias("confidence")
+        )
+        if not self.review:
+            return by_rule
+        accepted = self._keep(
+            self.jd_category_review.where("accepted").select(
+                F.col("subject").alias("keyword"),
+                F.col("category").alias("_cat"),
+                F.col("confidence").alias("_conf"),
+            )
+        )
+        reviewed = (
+            by_rule.where(self._weak_rule)
+            .join(accepted, "keyword", "left")
+            .withColumn("category", F.coalesce("_cat", "category"))
+            .withColumn("confidence", F.coalesce("_conf", "confidence"))
+        )
+        return by_rule.where(~self._weak_rule).unionByName(reviewed.select(by_rule.columns))
+
     @cached_property
     def keyword_rows(self) -> DataFrame:
         """The keyword clean table with lineage columns kept for reuse."""
-        parsed = self.jd_parsed
-        category = F.col("rule.category")
-        confidence = F.col("rule.confidence")
-        if self.review:
-            accepted = self._small(
-                self.jd_category_review.where("accepted").select(
-                    F.col("subject").alias("keyword"),
-                    F.col("category").alias("_cat"),
-                    F.col("confidence").alias("_conf"),
-                )
-            )
-            parsed = parsed.join(accepted, "keyword", "left")
-            category = F.coalesce(F.col("_cat"), category)
-            confidence = F.coalesce(F.col("_conf"), confidence)
-        out = [
+        return self.jd_categorised.select(
             "month",
             "file_key",
             "sheet",
             "row_idx",
             "keyword",
-        ]
-        measures = [
-            F.coalesce(_typed(F.col(f"{f}_v.value"), f), _zero(f)).alias(f) for f in KEYWORD_MEASURES
-        ]
-        return parsed.select(
-            *out,
-            *measures,
-            category.alias("category"),
-            confidence.alias("confidence"),
+            *[F.coalesce(_typed(F.col(f"{f}_v.value"), f), _zero(f)).alias(f) for f in KEYWORD_MEASURES],
+            "category",
+            "confidence",
             "file_id",
             "sheet_idx",
             "keyword_key",
@@ -654,49 +671,28 @@ class ConsolidationRun:
 
     def keyword_full(self) -> DataFrame:
         """Raw cells as a header -> text map beside the unzeroed measures."""
-        layout_rows = self.jd_layout.select(
-            "file_id", "sheet_idx", "header_row", display_array(F.col("header_row")).alias("_shown")
-        )
-        named = F.transform(
-            "_shown", lambda h, i: F.when(h == "", F.concat(F.lit("Unnamed: "), i.cast("string"))).otherwise(h)
+        shown = F.transform(
+            display_array(F.col("header_row")),
+            lambda h, i: F.when(h == "", F.concat(F.lit("Unnamed: "), i.cast("string"))).otherwise(h),
         )
-        layout_rows = layout_rows.select("file_id", "sheet_idx", "header_row", named.alias("_named"))
 
-        # a repeated header gets .1, .2 ... in column order
-        def earlier(h, i):
-            return F.size(F.filter(F.slice(F.col("_named"), 1, i), lambda p: p == h))
-
-        dedup = F.transform(
-            "_named",
-            lambda h, i: F.when(earlier(h, i) > 0, F.concat(h, F.lit("."), earlier(h, i).cast("string"))).otherwise(h),
-        )
-        layout_rows = layout_rows.select("file_id", "sheet_idx", "header_row", dedup.alias("_names"))
-        raw_map = F.map_from_arrays(F.col("_names"), F.transform("_names", lambda _, i: F.get(F.col("cells"), i)))
-        rows = (
-            self.routed_rows.where(
-                (F.col("platform") == "jd") & (F.col("row_idx") >= 1) & F.exists("cells", lambda c: c.isNotNull())
+        # a repeated header gets the first free suffix of .1, .2 ... in column order
+        def with_name(names, header):
+            suffixed = F.transform(
+                F.sequence(F.lit(1), F.size(names) + 1), lambda n: F.concat(header, F.lit("."), n.cast("string"))
             )
-            .join(self.unreadable_files.select("file_id"), "file_id", "left_anti")
-            .join(layout_rows, SHEET, "left")
-            .select(
-                "file_id",
-                "sheet_idx",
-                "row_idx",
-                F.when(F.col("header_row").isNotNull(), raw_map)
-                .otherwise(F.create_map().cast("map<string,string>"))
-                .alias("raw"),
-            )
-        )
-        parsed = self.keyword_rows.join(
-            self.jd_parsed.select("file_id", "sheet_idx", "row_idx", *[f"{f}_v" for f in KEYWORD_MEASURES]),
-            ["file_id", "sheet_idx", "row_idx"],
-        )
-        return parsed.join(rows, ["file_id", "sheet_idx", "row_idx"], "left").select(
+            free = F.filter(suffixed, lambda name: ~F.array_contains(names, name))
+            return F.concat(names, F.array(F.when(F.array_contains(names, header), F.get(free, 0)).otherwise(header)))
+
+        names = F.aggregate(shown, F.array().cast("array<string>"), with_name)
+        headers = self._keep(self.jd_layout.select(*SHEET, names.alias("_names")))
+        raw = F.map_from_arrays("_names", F.transform("_names", lambda _, i: F.get("cells", i)))
+        return self.jd_categorised.join(headers, SHEET, "left").select(
             "file_key",
             "sheet",
             "row_idx",
             "keyword",
-            "raw",
+            F.coalesce(raw, F.create_map().cast("map<string,string>")).alias("raw"),
             *[_typed(F.col(f"{f}_v.value"), f).alias(f) for f in KEYWORD_MEASURES],
             "category",
             "confidence",
@@ -807,7 +803,7 @@ class ConsolidationRun:
                 )
             ).alias("row_idx"),
         )
-        picked = self._small(wanted).join(rows.select(*SHEET, "row_idx", "cells"), [*SHEET, "row_idx"], "inner")
+        picked = self._keep(wanted).join(rows.select(*SHEET, "row_idx", "cells"), [*SHEET, "row_idx"], "inner")
         pivot = picked.join(sheets.select(*SHEET, "header_row"), SHEET).groupBy(*SHEET).agg(
             F.max(F.when(F.col("row_idx") == 0, F.col("cells"))).alias("row0"),
             F.max(F.when(F.col("row_idx") == 1, F.col("cells"))).alias("row1"),
@@ -1148,13 +1144,14 @@ class ConsolidationRun:
         return failures.unionByName(dups)
 
     def manual_queue(self) -> DataFrame:
-        return self.file_facts.where("needs_confirm").select(
+        replied = self.platform_override.select("file_id", F.col("model_platform").alias("_replied"))
+        return self.file_facts.where("needs_confirm").join(replied, "file_id", "left").select(
             F.lit("platform").alias("kind"),
             "platform",
             "file_key",
             F.col("relative_path").alias("raw_value"),
             F.col("source").alias("rule_result"),
-            F.col("model_platform").alias("model_result"),
+            F.col("_replied").alias("model_result"),
             F.lit("needs_platform_confirmation").alias("reason"),
         )
 
@@ -1321,7 +1318,7 @@ class ConsolidationRun:
     def review_requests(self) -> DataFrame:
         """Weak rule results that need a reviewer, one row per request."""
         jd = (
-            self.jd_parsed.where((F.col("rule.category") == OTHER) | (F.col("rule.confidence") < 0.7))
+            self.jd_parsed.where(self._weak_rule)
             .select(
                 F.lit("category").alias("task"),
                 F.lit("jd").alias("platform"),

@@ -15,7 +15,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.months import UNKNOWN_MONTH, is_valid_month, month_label
+from ..functions.months import DAY_MICROS, UNKNOWN_MONTH, is_valid_month, month_end_micros, month_label
 from ..functions.numbers import with_parsed
 from ..functions.text import display_form, key_of_display, match_key
 from ..operators import layout, review
@@ -640,10 +640,9 @@ def late_upload_report(spark: SparkSession, folder: str, grace_days: int = 60) -
     """Files uploaded more than ``grace_days`` after the end of their month."""
     uploads = _read(spark, folder, "export_files")
     facts = run_for(spark, folder).file_facts.where(is_valid_month(F.col("month")))
-    month_end = F.to_timestamp(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1))
-    seconds = F.unix_timestamp("uploaded_at") - F.unix_timestamp(month_end)
-    late = facts.select("file_id", "file_key", "month", "uploaded_at", month_end.alias("_end")).where(
-        F.col("uploaded_at") > F.col("_end") + F.expr(f"INTERVAL {int(grace_days)} DAYS")
+    late_by = F.unix_micros("uploaded_at") - month_end_micros(F.col("month"))
+    late = facts.select("file_id", "file_key", "month", "uploaded_at", late_by.alias("_late_by")).where(
+        F.col("_late_by") > grace_days * DAY_MICROS
     )
     versions = uploads.select("file_key", F.col("file_id").alias("_fid"), F.col("uploaded_at").alias("_at"))
     older = (
@@ -659,7 +658,7 @@ def late_upload_report(spark: SparkSession, folder: str, grace_days: int = 60) -
         "file_key",
         "month",
         "uploaded_at",
-        F.floor((F.unix_timestamp("uploaded_at") - F.unix_timestamp("_end")) / 86400).cast("bigint").alias("days_late"),
+        F.expr(f"_late_by div {DAY_MICROS}").alias("days_late"),
         F.coalesce("superseded_versions", F.lit(0)).cast("bigint").alias("superseded_versions"),
     )
 

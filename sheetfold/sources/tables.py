@@ -53,6 +53,7 @@ class Term:
     term_rank: int
     key: str
     veto_key: str | None
+    term_id: int
 
 
 @dataclass(frozen=True)
@@ -99,10 +100,11 @@ class Rules:
                 int(r.term_rank),
                 key_value(r.term),
                 key_value(r.veto_term) if r.veto_term else None,
+                int(r.term_id),
             )
             for r in _bounded_rows(category_terms, "category_terms")
         ]
-        terms.sort(key=lambda t: (t.rule_set, t.category_rank, t.term_rank))
+        terms.sort(key=lambda t: (t.rule_set, t.category_rank, t.term_rank, t.term_id))
         markers = [
             Marker(r.platform, r.kind, int(r.marker_rank), r.marker, key_value(r.marker))
             for r in _bounded_rows(platform_markers, "platform_markers")

@@ -107,15 +107,18 @@ def test_keyword_analytics_run(spark, small, name):
 
 
 def test_shuffle_joins_give_the_same_tables(spark, small):
-    """With the broadcast bound at 0 every per-file and per-sheet join
-    shuffles instead; the results must not change."""
+    """With broadcasts off every per-file and per-sheet join shuffles
+    instead; the results must not change."""
     from sheetfold.plans.run import ConsolidationRun
 
-    shuffled = ConsolidationRun.open(spark, small, broadcast_rows=0)
+    names = ("keyword_clean", "product_reports", "monthly_merge", "error_report")
+    expected = {name: sorted(map(tuple, getattr(T, name)(spark, small).collect()), key=repr) for name in names}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffled = ConsolidationRun.open(spark, small)
     try:
-        for name in ("keyword_clean", "product_reports", "monthly_merge", "error_report"):
-            left = sorted(map(tuple, getattr(T, name)(spark, small).collect()), key=repr)
-            right = sorted(map(tuple, getattr(shuffled, name)().collect()), key=repr)
-            assert left == right, name
+        for name in names:
+            assert sorted(map(tuple, getattr(shuffled, name)().collect()), key=repr) == expected[name], name
     finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
         shuffled.release()
