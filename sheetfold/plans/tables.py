@@ -11,6 +11,7 @@ computes the common work once.
 from __future__ import annotations
 
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from ..functions.numbers import with_parsed
 from ..functions.text import display_form, key_of_display, match_key
 from ..operators import layout, review
 from ..operators.classify import CATEGORIES, OTHER
+from ..session import shared_folder
 from ..sources.catalog import archive_members, file_catalog as catalog_of, input_problems
 from ..sources.tables import spread
 from .run import KEYWORD_MEASURES, PRODUCT_MEASURES, ConsolidationRun, _merge_platforms
@@ -253,9 +255,32 @@ def keyword_clean(spark: SparkSession, folder: str) -> DataFrame:
     return run_for(spark, folder).keyword_clean()
 
 
-def keyword_reports(spark: SparkSession, folder: str, review_on: bool = False) -> DataFrame:
-    """The keyword table of a run, with reviewed categories when review is on."""
-    return run_for(spark, folder, review=review_on).keyword_clean()
+def _write_side_tables(spark: SparkSession, output: str | None, tables: dict[str, DataFrame]) -> None:
+    """Write tables below ``output``, by default a new shared folder."""
+    output = output or f"{shared_folder(spark)}/reports-{uuid.uuid4().hex}"
+    for name, table in tables.items():
+        table.write.parquet(f"{output}/{name}")
+
+
+def keyword_reports(
+    spark: SparkSession, folder: str, review_on: bool = False, output: str | None = None
+) -> DataFrame:
+    """The keyword table of a run, with reviewed categories when review is on.
+
+    Writes the monthly sums, rankings, sheet report, failed cells, rows and
+    files left out, and unclassified keywords to ``output``."""
+    run = run_for(spark, folder, review=review_on)
+    jd = F.col("platform") == "jd"
+    side = {
+        "keyword_category_monthly": run.keyword_category_monthly(),
+        "top_k_by_metric": run.top_k(),
+        "sheet_quality": run.sheet_quality(),
+        "cell_errors": run.cell_errors().where(jd),
+        "load_quarantine": run.load_quarantine().where(jd),
+        "unclassified_rows": run.unclassified_rows().where(jd),
+    }
+    _write_side_tables(spark, output, side)
+    return run.keyword_clean()
 
 
 def keyword_full(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,9 +370,22 @@ def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def product_reports(spark: SparkSession, folder: str, review_on: bool = False) -> DataFrame:
-    """The product table of a run: de-duplicated records, reviewed categories when review is on."""
-    return run_for(spark, folder, review=review_on).product_reports()
+def product_reports(
+    spark: SparkSession, folder: str, review_on: bool = False, output: str | None = None
+) -> DataFrame:
+    """The product table of a run: de-duplicated records, reviewed categories when review is on.
+
+    Writes the monthly sums, failed and repeated sheets, and unclassified
+    products to ``output``."""
+    run = run_for(spark, folder, review=review_on)
+    side = {
+        "product_fine_monthly": run.product_fine_monthly(),
+        "product_category_monthly": run.product_category_monthly(),
+        "product_failures": run.product_failures(),
+        "unclassified_rows": run.unclassified_rows().where(F.col("platform") == "douyin"),
+    }
+    _write_side_tables(spark, output, side)
+    return run.product_reports()
 
 
 def product_fine_monthly(spark: SparkSession, folder: str) -> DataFrame:
