@@ -1,66 +1,141 @@
 """Removing text that repeats across documents.
 
-Lines are cut at punctuation into clauses, so that a passage set into
-other text still falls into the same units.  Clauses are normalised and hashed, the
-hashes are grouped over all documents, and the document with the smallest id
-keeps its copy.  Elsewhere a clause is removed when it stands in a passage of
-repeated clauses, so phrases that happen to recur are left alone.
+A text is read as a sequence of words, without case and punctuation.  Of its
+runs of ``min_words - SLACK`` words, those with the smallest hash among
+their neighbours are its anchors.  Two texts that share ``min_words`` words in
+a row share an anchor there, wherever their marks and line ends stand.
+Anchors are grouped over all documents, and the document with the
+smallest id keeps its copy.
 """
 
 from __future__ import annotations
 
-import re
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CLAUSE = re.compile(r"[^.,;:!?\n]+[.,;:!?\n\s]*")
-CLAUSE_END = re.compile(r"[.,;:!?\n]+")
-
 CUT = pa.struct([("text", pa.string()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])))])
 
-# Shorter clauses have no hash of their own; they go with their neighbours.
-SHORTEST_CLAUSE = 3
+# Words by which an anchor is shorter than the passages to find.  A larger
+# number makes fewer anchors, and leaves up to as many words at the ends of a passage.
+SLACK = 4
+
+# What a character is.  Scripts without spaces have a word for each character.
+BREAK, PLAIN, IDEOGRAPH, LETTER = range(4)
+KINDS = np.full(0x110000, PLAIN, np.uint8)
+KINDS[[i for i in range(0x3001) if chr(i).isspace()] + [ord(c) for c in ".,;:!?、。！，：；？"]] = BREAK
+for _kind, _first, _last in (
+    (IDEOGRAPH, 0x3040, 0x30FF), (IDEOGRAPH, 0x3400, 0x9FFF), (IDEOGRAPH, 0xF900, 0xFAFF), (IDEOGRAPH, 0x20000, 0x3FFFF),
+    (LETTER, 0x0E00, 0x0EFF), (LETTER, 0x1000, 0x109F), (LETTER, 0x1780, 0x17FF),
+):
+    KINDS[_first : _last + 1] = _kind
+
+# Odd, so that it has an inverse modulo 2**64.
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
+
+
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in (FACTOR, INVERSE))
+
+
+POWERS = _powers(1 << 15)
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the values from each start to before its end, wherever they stand."""
+    up, down = POWERS if len(values) <= len(POWERS[0]) else _powers(len(values))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(up[: len(values)] * values, out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * down[starts]
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(FACTOR)
+    return hashes ^ (hashes >> np.uint64(29))
 
 
-def _digest(words: list[str]) -> int:
-    return xxhash.xxh64_intdigest(" ".join(words).encode()) - (1 << 63)
+class Words(NamedTuple):
+    """The words of a text: first character, character after the last, hash
+    without regard to case, and how much of a word each counts."""
 
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+    counts: np.ndarray
 
-def clause_digests(text: str | None) -> list[int]:
-    """Hashes of the distinct clauses of a text."""
-    found = map(str.split, CLAUSE_END.split((text or "").lower()))
-    return list({_digest(words) for words in found if len(words) >= SHORTEST_CLAUSE})
+
+def words_of(text: str) -> Words:
+    lowered = text.lower().replace("ς", "σ")
+    if len(lowered) != len(text):
+        lowered = "".join(low if len(low := c.lower()) == 1 else c for c in text)
+    codes = np.frombuffer(lowered.encode("utf-32-le"), np.uint32)
+    kinds = KINDS[codes]
+    plain, own = np.zeros(len(kinds) + 2, bool), kinds > PLAIN
+    plain[1:-1] = kinds == PLAIN
+    starts = np.flatnonzero(own | (plain[1:-1] > plain[:-2]))
+    ends = np.flatnonzero(own | (plain[1:-1] > plain[2:])) + 1
+    # Letters spell words out, about four to a word.
+    return Words(starts, ends, span_hashes(codes, starts, ends), np.where(kinds[starts] == LETTER, 0.25, 1.0))
+
+
+def anchors(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of the anchors of a text."""
+    size = max(1, min_words - SLACK)
+    runs, windows = len(words.hashes) - size + 1, len(words.hashes) - min_words + 1
+    if windows < 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    first = np.arange(runs)
+    rolled = span_hashes(words.hashes, first, first + size)
+    parts = [slice(i, i + windows) for i in range(min_words - size + 1)]
+    smallest = np.minimum.reduce([rolled[p] for p in parts])
+    chosen = np.zeros(runs, bool)
+    for p in parts:
+        chosen[p] |= rolled[p] == smallest
+    places = np.flatnonzero(chosen)
+    return places, rolled[places].view(np.int64)
+
+
+def text_digests(text: str | None, min_words: int) -> np.ndarray:
+    """Hashes of the distinct anchors of a text."""
+    return np.unique(anchors(words_of(text or ""), min_words)[1])
 
 
 def repeated_spans(text: str, repeated: set[int], min_words: int) -> list[tuple[int, int]]:
-    """Start and length of each passage of at least ``min_words`` words whose
-    clauses are all in ``repeated`` or stood earlier in the same text."""
-    spans: list[tuple[int, int]] = []
-    seen: set[int] = set()
-    start = stop = count = 0
-
-    def close() -> None:
-        if count >= min_words:
-            spans.append((start, stop - start))
-
-    for clause in CLAUSE.finditer(text):
-        words = CLAUSE_END.sub("", clause[0]).lower().split()
-        if len(words) < SHORTEST_CLAUSE:
-            continue
-        digest = _digest(words)
-        if digest in repeated or digest in seen:
-            if not count:
-                start = clause.start()
-            stop, count = clause.end(), count + len(words)
+    """Start and length of each passage whose anchors are in ``repeated`` or
+    stood earlier in the same text."""
+    words, size = words_of(text), max(1, min_words - SLACK)
+    places, digests = anchors(words, min_words)
+    if not repeated and len(np.unique(digests)) == len(digests):
+        return []
+    gone, last = np.zeros(len(words.starts), bool), {}
+    for place, digest in zip(places.tolist(), digests.tolist()):
+        # A word said over and over is one stretch, not a passage with copies.
+        if digest in repeated or place - last.get(digest, place) >= size:
+            gone[place : place + size] = True
         else:
-            close()
-            count = 0
-        seen.add(digest)
-    close()
-    return spans
+            last[digest] = place
+    return [_span(text, words, *run) for run in _runs(gone) if words.counts[slice(*run)].sum() >= size]
+
+
+def _runs(gone: np.ndarray) -> list[tuple[int, int]]:
+    edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)).tolist()
+    return list(zip(edges[::2], edges[1::2]))
+
+
+def _span(text: str, words: Words, first: int, stop: int) -> tuple[int, int]:
+    """Characters of the words from ``first`` to before ``stop``, with the marks
+    and white space after them.  The end of a line goes only with its start."""
+    before = int(words.ends[first - 1]) if first else 0
+    start, last = int(words.starts[first]), int(words.ends[stop - 1])
+    end = int(words.starts[stop]) if stop < len(words.starts) else len(text)
+    line = text.rfind("\n", before, start) + 1
+    whole = line > 0 or not first
+    start = (line or before) if whole else start
+    newline = text.find("\n", last, end)
+    if newline >= 0:
+        end = end - len(text[newline:end].lstrip()) if whole else newline
+    return start, end - start
 
 
 def without_repeats(text: str | None, repeated: list[int] | None, min_words: int) -> tuple:
@@ -82,20 +157,20 @@ def remove_repeats(docs: DataFrame, min_words: int = 25, id_column: str = "doc_i
     stands twice in one text is kept once.  Rows that share an id count as one document, so
     they never remove each other's text.
 
-    A clause common to any number of documents is one group of an aggregation,
+    An anchor common to any number of documents is one group of an aggregation,
     and the join back to its documents can be split by adaptive execution."""
 
     @F.arrow_udf("array<long>")
     def digests(texts: pa.Array) -> pa.Array:
-        return pa.array((clause_digests(t.as_py()) for t in texts), pa.list_(pa.int64()), size=len(texts))
+        return pa.array((text_digests(t.as_py(), min_words) for t in texts), pa.list_(pa.int64()), size=len(texts))
 
     @F.arrow_udf("text string, removed array<struct<start:long,length:long>>")
     def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         return pa.array((without_repeats(t.as_py(), r.as_py(), min_words) for t, r in zip(texts, repeated)), CUT, size=len(texts))
 
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    clauses = docs.select("doc_id", F.explode(digests("text")).alias("digest"))
-    first = clauses.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("last > first")
-    later = clauses.join(first.drop("last"), "digest").where("doc_id > first")
-    repeated = later.groupBy("doc_id").agg(F.collect_list("digest").alias("repeated"))
+    marked = docs.select("doc_id", F.explode(digests("text")).alias("digest"))
+    first = marked.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("last > first")
+    later = marked.join(first.drop("last"), "digest").where("doc_id > first")
+    repeated = later.groupBy("doc_id").agg(F.collect_set("digest").alias("repeated"))
     return docs.join(repeated, "doc_id", "left").select("doc_id", cut("text", "repeated").alias("cut")).select("doc_id", "cut.*")

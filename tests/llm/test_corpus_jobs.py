@@ -104,6 +104,20 @@ def test_repeated_passage_stays_once(spark):
     assert all(got[i].text == texts[i] for i in range(2, len(texts)))
 
 
+def test_repeats_without_marks_spaces_or_long_clauses(spark):
+    rng = random.Random(5)
+    # Made-up passages: a list of single words, one sentence without marks, and Chinese characters and Thai letters in no order.
+    listed, plain = ", ".join(rng.choices(WORDS, k=60)), " ".join(rng.choices(WORDS, k=60))
+    chinese, thai = ("".join(chr(low + rng.randrange(40)) for _ in range(160)) for low in (0x4E00, 0x0E01))
+    passages = [listed, plain, chinese, thai]
+    texts = [f"Opening {i} {p} closing" for i, p in enumerate(passages)] + [f"other start {p} other end" for p in passages] + [f"short {thai[:40]} name"]
+    got = {r.doc_id: r.text for r in repeats.remove_repeats(documents(spark, texts)).collect()}
+    assert all(got[i] == texts[i] for i in (0, 1, 2, 3, 8))
+    for i in range(4, 8):
+        assert got[i].startswith("other start") and got[i].endswith("other end")
+        assert len(repeats.words_of(got[i]).starts) <= 4 + 2 * repeats.SLACK
+
+
 def test_language_of_unseen_text(spark):
     tongues = {"a": WORDS, "b": [w[::-1] for w in WORDS]}
     said = lambda lang, seed: " ".join(random.Random(seed).choices(tongues[lang], k=80))
