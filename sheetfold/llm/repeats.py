@@ -4,8 +4,9 @@ A text is read as a sequence of words, without case and punctuation.  Of its
 runs of ``min_words - SLACK`` words, those with the smallest hash among
 their neighbours are its anchors.  Two texts that share ``min_words`` words in
 a row share an anchor there, wherever their marks and line ends stand.
-Anchors are grouped over all documents, and the document with the
-smallest id keeps its copy.
+Whole lines and paragraphs have a hash too, however short.  All hashes
+are grouped over all documents, and the document with the smallest id keeps
+its copy.
 """
 
 from __future__ import annotations
@@ -57,12 +58,13 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 class Words(NamedTuple):
     """The words of a text: first character, character after the last, hash
-    without regard to case, and how much of a word each counts."""
+    without regard to case, how much of a word each counts, and its line."""
 
     starts: np.ndarray
     ends: np.ndarray
     hashes: np.ndarray
     counts: np.ndarray
+    lines: np.ndarray
 
 
 def words_of(text: str) -> Words:
@@ -76,7 +78,7 @@ def words_of(text: str) -> Words:
     starts = np.flatnonzero(own | (plain[1:-1] > plain[:-2]))
     ends = np.flatnonzero(own | (plain[1:-1] > plain[2:])) + 1
     # Letters spell words out, about four to a word.
-    return Words(starts, ends, span_hashes(codes, starts, ends), np.where(kinds[starts] == LETTER, 0.25, 1.0))
+    return Words(starts, ends, span_hashes(codes, starts, ends), np.where(kinds[starts] == LETTER, 0.25, 1.0), np.searchsorted(np.flatnonzero(codes == 10), starts))
 
 
 def anchors(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,26 +98,41 @@ def anchors(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     return places, rolled[places].view(np.int64)
 
 
+def blocks(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words, words after the last, and hashes of all lines and of all
+    paragraphs, which empty lines part.  Where a paragraph's lines end makes no difference."""
+    steps = np.diff(words.lines, prepend=-2)
+    firsts = [np.flatnonzero(steps >= least) for least in (1, 2)]
+    starts = np.concatenate(firsts)
+    stops = np.concatenate([np.append(f[1:], len(steps)) for f in firsts]) if len(steps) else starts
+    # Inverted, so that a line is never taken for an anchor.
+    return starts, stops, (~span_hashes(words.hashes, starts, stops)).view(np.int64)
+
+
 def text_digests(text: str | None, min_words: int) -> np.ndarray:
-    """Hashes of the distinct anchors of a text."""
-    return np.unique(anchors(words_of(text or ""), min_words)[1])
+    """Hashes of the distinct anchors, lines and paragraphs of a text."""
+    words = words_of(text or "")
+    return np.unique(np.concatenate([anchors(words, min_words)[1], blocks(words)[2]]))
 
 
 def repeated_spans(text: str, repeated: set[int], min_words: int) -> list[tuple[int, int]]:
-    """Start and length of each passage whose anchors are in ``repeated`` or
-    stood earlier in the same text."""
+    """Start and length of each passage whose anchors, lines or paragraphs are
+    in ``repeated`` or stood earlier in the same text."""
     words, size = words_of(text), max(1, min_words - SLACK)
-    places, digests = anchors(words, min_words)
-    if not repeated and len(np.unique(digests)) == len(digests):
-        return []
     gone, last = np.zeros(len(words.starts), bool), {}
-    for place, digest in zip(places.tolist(), digests.tolist()):
+    for place, digest in zip(*(a.tolist() for a in anchors(words, min_words))):
         # A word said over and over is one stretch, not a passage with copies.
         if digest in repeated or place - last.get(digest, place) >= size:
             gone[place : place + size] = True
         else:
             last[digest] = place
-    return [_span(text, words, *run) for run in _runs(gone) if words.counts[slice(*run)].sum() >= size]
+    for start, stop in _runs(gone):
+        gone[start:stop] = words.counts[start:stop].sum() >= size
+    for start, stop, digest in zip(*(a.tolist() for a in blocks(words))):
+        # A paragraph of one line is the same copy as that line.
+        if digest in repeated or last.setdefault(digest, start) != start:
+            gone[start:stop] = True
+    return [_span(text, words, *run) for run in _runs(gone)]
 
 
 def _runs(gone: np.ndarray) -> list[tuple[int, int]]:
@@ -149,7 +166,8 @@ def without_repeats(text: str | None, repeated: list[int] | None, min_words: int
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 25, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Documents without the passages that a document of smaller id has too.
+    """Documents without the passages that a document of smaller id has too:
+    lines and paragraphs of any length, and ``min_words`` words in a row within them.
 
     Returns ``doc_id``, ``text`` (what is kept) and ``removed``, the spans taken
     out as ``start`` and ``length`` in characters of the original text.  One

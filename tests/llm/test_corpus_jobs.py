@@ -118,6 +118,18 @@ def test_repeats_without_marks_spaces_or_long_clauses(spark):
         assert len(repeats.words_of(got[i]).starts) <= 4 + 2 * repeats.SLACK
 
 
+def test_repeated_lines_and_paragraphs_go_at_any_length(spark):
+    texts = [
+        "Stone.\nRiver at night\nA first ending",
+        "Amber\nriver at night!\n\nStone\nAn ending of river at night",
+        "Copper bells\nrang over\nthe garden\n\nMaple",
+        "Quiet\n\nCopper bells rang\nover the garden\n\nQuiet\nOcean",
+        "stone\n\nmaple",
+    ]
+    got = [r.text for r in repeats.remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [texts[0], "Amber\nAn ending of river at night", texts[2], "Quiet\n\nOcean", ""]
+
+
 def test_language_of_unseen_text(spark):
     tongues = {"a": WORDS, "b": [w[::-1] for w in WORDS]}
     said = lambda lang, seed: " ".join(random.Random(seed).choices(tongues[lang], k=80))
