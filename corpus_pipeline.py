@@ -34,18 +34,21 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates, once
+    where its row is repeated.  Texts that share an id are judged one by one."""
     queries.small_batches(spark)
-    copies = simhash.near_duplicates(docs, shingle=3, max_distance=3).where("doc_id <> component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    others = tuple(c for c in docs.columns if c != "doc_id")
+    marked = simhash.near_duplicates(docs, shingle=3, max_distance=3, carried=others)
+    return marked.where("doc_id <=> component_id").dropDuplicates(["doc_id", "fingerprint"]).select(docs.columns)
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier document has; one
     that consists of such passages goes."""
     queries.small_batches(spark)
-    cut = repeats.remove_repeats(docs).where("text is null or trim(text) <> '' or size(removed) = 0")
-    return docs.drop("text", "n_chars").join(cut, "doc_id").select(
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
+    cut = repeats.remove_repeats(docs, carried=others)
+    return cut.where(F.col("text").isNull() | F.col("text").rlike(r"\S") | (F.size("removed") == 0)).select(
         *(F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in docs.columns)
     )
 

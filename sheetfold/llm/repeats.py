@@ -165,12 +165,15 @@ def without_repeats(text: str | None, repeated: list[int] | None, min_words: int
     return "".join([*kept, text[at:]]) if spans else text, [{"start": start, "length": length} for start, length in spans]
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 25, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_words: int = 25, id_column: str = "doc_id", text_column: str = "text", carried: tuple[str, ...] = ()
+) -> DataFrame:
     """Documents without the passages that a document of smaller id has too:
     lines and paragraphs of any length, and ``min_words`` words in a row within them.
 
     Returns ``doc_id``, ``text`` (what is kept) and ``removed``, the spans taken
-    out as ``start`` and ``length`` in characters of the original text.  One
+    out as ``start`` and ``length`` in characters of the original text, then the
+    ``carried`` columns of the row.  One
     row per input row; a null text stays null, with no spans.  A passage that
     stands twice in one text is kept once.  Rows that share an id count as one document, so
     they never remove each other's text.
@@ -186,9 +189,11 @@ def remove_repeats(docs: DataFrame, min_words: int = 25, id_column: str = "doc_i
     def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         return pa.array((without_repeats(t.as_py(), r.as_py(), min_words) for t, r in zip(texts, repeated)), CUT, size=len(texts))
 
-    docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.struct(F.lit(0).alias("_"), *carried).alias("others"))
     marked = docs.select("doc_id", F.explode(digests("text")).alias("digest"))
     first = marked.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("last > first")
     later = marked.join(first.drop("last"), "digest").where("doc_id > first")
     repeated = later.groupBy("doc_id").agg(F.collect_set("digest").alias("repeated"))
-    return docs.join(repeated, "doc_id", "left").select("doc_id", cut("text", "repeated").alias("cut")).select("doc_id", "cut.*")
+    return docs.join(repeated, "doc_id", "left").select("doc_id", cut("text", "repeated").alias("cut"), "others").select(
+        "doc_id", "cut.*", *(F.col("others")[c].alias(c) for c in carried)
+    )

@@ -47,15 +47,17 @@ def fingerprint(text: str | None, shingle: int, seed: int = 42) -> int:
     return int.from_bytes(np.packbits(counts * 2 > len(spans)).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a long) of every document."""
+def fingerprints(
+    docs: DataFrame, shingle: int, id_column: str = "doc_id", text_column: str = "text", carried: tuple[str, ...] = ()
+) -> DataFrame:
+    """``doc_id``, ``bits`` (the fingerprint as a long) and ``others`` (the carried columns) of every document."""
 
     @F.arrow_udf("long")
     def simhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array((fingerprint(t.as_py(), shingle) for t in texts), pa.int64(), size=len(texts))
 
-    return docs.select(F.col(id_column).alias("doc_id"), simhash(F.col(text_column)).alias("bits"))
+    return docs.select(F.col(id_column).alias("doc_id"), simhash(F.col(text_column)).alias("bits"), F.struct(F.lit(0).alias("_"), *carried).alias("others"))
 
 
 def _byte(bits: Column, position: int) -> Column:
@@ -102,22 +104,24 @@ def links(nodes: DataFrame, max_distance: int = 3) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, shingle: int = 3, max_distance: int = 3, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, shingle: int = 3, max_distance: int = 3, id_column: str = "doc_id", text_column: str = "text",
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or in steps.
 
     Returns one row per document: ``doc_id``, ``fingerprint`` (16 lowercase
-    hex digits) and ``component_id``, the smallest doc_id of its group (its
+    hex digits), the ``carried`` columns of the row last, and ``component_id``, the smallest doc_id of its group (its
     own when nothing is linked).  A text that is null, empty or only white
     space has fingerprint zero and links like any other.  Documents with
     equal fingerprints are joined by one aggregation, so a group of copies
     of any size makes no pairs."""
-    marked = checkpointed(fingerprints(docs, shingle, id_column, text_column))
+    marked = checkpointed(fingerprints(docs, shingle, id_column, text_column, carried))
     nodes = marked.groupBy("bits").agg(F.min("doc_id").alias("node"))
     found = connected_components(links(nodes, max_distance))
     groups = nodes.join(found, nodes.node == found.id, "left").select(
         "bits", F.coalesce("component", "node").alias("component_id")
     )
     return marked.join(groups, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id",
+        *(F.col("others")[c].alias(c) for c in carried),
     )

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sheetfold.llm import chat, language, licenses, neighbours, packing, pieces, quality, repeats, simhash, vector_dedup
 from sheetfold.llm.components import connected_components
 
@@ -130,6 +131,15 @@ def test_repeated_lines_and_paragraphs_go_at_any_length(spark):
     assert got == [texts[0], "Amber\nAn ending of river at night", texts[2], "Quiet\n\nOcean", ""]
 
 
+def test_pipeline_keeps_rows_without_id_and_repeated_rows_once(spark):
+    rows = [(1, prose(1), "a", 5), (1, prose(1), "a", 5), (1, prose(2), "b", 5), (None, prose(3), "c", 5), (None, prose(1), "d", 5), (2, prose(2), None, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long")
+    once = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert sorted(r.lang for r in once.collect()) == ["a", "b", "c"] and once.columns == docs.columns
+    cut = corpus_pipeline.unrepeated_text(spark, docs.where("lang <> 'd'"), "")
+    assert sorted(r.lang for r in cut.collect()) == ["a", "a", "b", "c"] and cut.columns == docs.columns
+
+
 def test_language_of_unseen_text(spark):
     tongues = {"a": WORDS, "b": [w[::-1] for w in WORDS]}
     said = lambda lang, seed: " ".join(random.Random(seed).choices(tongues[lang], k=80))
