@@ -28,6 +28,9 @@ COLUMN_BLOCK, CONFIDENCE = 16, 2.1
 # Vectors of a list that one task scans at once.
 PART_ROWS = 4096
 
+# Queries that one task scans them for at once.
+BLOCK_QUERIES = 16384
+
 
 @dataclass(frozen=True)
 class Index:
@@ -167,8 +170,13 @@ def nearest(
     asked = queries.select(columns).where("vector is not null")
     probes = asked.mapInPandas(probing, schema + ", bound double, list int").join(sizes, "list")
     probes = probes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    # Most queries may probe the same list, so they are dealt into blocks, and every part meets each block.
+    blocks = max(1, math.ceil(asked.count() / BLOCK_QUERIES))
+    rows = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    probes = probes.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
     hits = "query_id long, vec_id long, score double"
-    scanned = rows.groupBy("list", "part").cogroup(probes.groupBy("list", "part")).applyInPandas(found, hits)
+    group = ["list", "part", "block"]
+    scanned = rows.groupBy(*group).cogroup(probes.groupBy(*group)).applyInPandas(found, hits)
     all_hits = scanned.union(asked.mapInPandas(sampled, hits)).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return all_hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

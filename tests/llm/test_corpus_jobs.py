@@ -232,3 +232,11 @@ def test_neighbours_reach_the_recall(spark):
     assert len(got) == len(true) and len({(r.query_id, r.vec_id) for r in got} & true) >= 0.9 * len(true)
     assert all(abs(r.score - float(usable[r.query_id] @ usable[r.vec_id])) < 1e-12 for r in got)
     assert neighbours.nearest(table.limit(0), table, k=5).count() == 0
+
+
+def test_neighbours_are_the_same_however_queries_are_dealt(spark, monkeypatch):
+    table = vectors(spark)[1]
+    index = neighbours.fit(table, 5)
+    whole = neighbours.nearest(table, table, k=5, index=index).collect()
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 50)
+    assert sorted(neighbours.nearest(table, table, k=5, index=index).collect()) == sorted(whole)
