@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language, licenses, neighbours, packing, pieces, quality, repeats, simhash, vector_dedup
+from . import alignment, language, licenses, neighbours, packing, pieces, quality, repeats, simhash, toxicity, vector_dedup
 
 
 # Rows that go to a Python worker at once.  Texts can be long, so Spark's
@@ -94,3 +94,19 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from four fifths of the labels."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    tested = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = toxicity.score(docs, toxicity.fit(docs, labels.where(~tested).select("doc_id", "toxic")))
+    return scored.select("doc_id", tested.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def aligned_tokens_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token groups and links between two tokenizers in every document, the
+    groups as a digest."""
+    aligned = alignment.align(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
