@@ -5,12 +5,14 @@
   replaces that partition, never appends) and writes a manifest last.
 * :func:`consolidate_run` is the whole job: publish, then return the run's
   overview counts.
-* :func:`upsert_keyword_rows` and :func:`upsert_monthly` merge fresh results
-  into stored tables, rewriting only the partitions a batch touches.
+* :func:`upsert_keyword_rows` merges fresh results into a stored table,
+  rewriting only the partitions a batch touches; :mod:`monthly_store` keeps the
+  monthly table.
 """
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,9 @@ from pyspark.sql import functions as F
 
 from ..session import shared_folder, table_exists
 from ..sources.tables import inputs_from_frames
+from . import monthly_store
 from . import tables as T
+from .monthly_store import stored_rows
 from .run import ConsolidationRun
 
 OUTPUT_TABLES = (
@@ -130,12 +134,6 @@ KEYWORD_TARGET_COLUMNS = [
 ]
 
 
-def stored_rows(spark: SparkSession, target: str, key: str) -> DataFrame:
-    """Rows of a stored table.  Every rewritten partition also holds a marker row
-    without a key, so that it is replaced even when nothing is left in it."""
-    return spark.read.parquet(target).where(F.col(key).isNotNull())
-
-
 def _bucket(file_key: F.Column, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(file_key), F.lit(buckets)).cast("int")
 
@@ -222,60 +220,16 @@ def file_version_upsert(spark: SparkSession, folder: str, batches: int = 3, targ
     return stored_rows(spark, target, "file_key").select(*KEYWORD_TARGET_COLUMNS)
 
 
-MONTHLY_KEY = ["platform", "topic", "month", "category"]
-
-
-def upsert_monthly(spark: SparkSession, target: str, fresh: DataFrame, touched_months: DataFrame, run_number: int) -> None:
-    """Rewrite the touched months of a stored monthly table, partitioned by
-    month: each touched month's partition is replaced by its fresh rows
-    (updates and inserts), so keys that no longer occur there disappear.
-    A month left with no rows keeps a marker row; ``stored_rows`` drops it."""
-    rows = fresh.join(F.broadcast(touched_months), "month", "left_semi").withColumn(
-        "updated_run", F.lit(run_number).cast("bigint")
-    )
-    (
-        rows.unionByName(touched_months, allowMissingColumns=True)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(target)
-    )
-
-
-def monthly_table_merge(spark: SparkSession, folder: str, batches: int = 3, target: str | None = None) -> DataFrame:
-    """Apply all uploads in ``batches`` upload-ordered runs to a stored
-    monthly table and return it.  Each run recomputes the merged monthly
-    table over the files uploaded so far and rewrites the months its own
-    uploads touch (all months of a platform whose topic changed)."""
+def monthly_table_merge(spark: SparkSession, folder: str, batches: int = 3, store: str | None = None) -> DataFrame:
+    """Apply all uploads in ``batches`` upload-ordered runs to a stored monthly
+    table and return it."""
 
     def read(name: str) -> DataFrame:
         return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
-    target = target or f"{shared_folder(spark)}/monthly_store-{id(spark):x}-{abs(hash(folder)):x}"
+    store = store or f"{shared_folder(spark)}/monthly-{uuid.uuid4().hex}"
     numbered = upload_batches(read("export_files"), batches)
-    previous_topics = None
+    rules = [read(name) for name in ("field_aliases", "category_terms", "platform_markers")]
     for b in range(1, batches + 1):
-        so_far = numbered.where(F.col("batch") <= b).drop("batch")
-        inputs = inputs_from_frames(
-            so_far, read("sheet_rows"), read("review_replies"), read("field_aliases"),
-            read("category_terms"), read("platform_markers"),
-        )
-        run = ConsolidationRun(inputs)
-        try:
-            fresh = run._keep(run.monthly_merge())
-            new_ids = numbered.where(F.col("batch") == b).select("file_id")
-            touched = run.file_facts.join(new_ids, "file_id", "left_semi").select("month")
-            topics = {r["platform"]: r["topic"] for r in run.platform_topic.collect()}
-            if previous_topics is not None:
-                changed = [p for p, t in topics.items() if previous_topics.get(p) not in (None, t)]
-                if changed:
-                    touched = touched.unionByName(fresh.where(F.col("platform").isin(*changed)).select("month"))
-            previous_topics = topics
-            upsert_monthly(spark, target, fresh, touched.distinct(), b)
-        finally:
-            run.release()
-    columns = [
-        "platform", "topic", "month", "category", "units", "revenue", "views", "orders",
-        "search_users", "searches", "click_users", "clicks", "gmv", "deals", "listings", "updated_run",
-    ]
-    return stored_rows(spark, target, "platform").select(*columns)
+        monthly_store.apply_uploads(store, numbered.where(F.col("batch") == b).drop("batch"), read("sheet_rows"), *rules, run_number=b)
+    return monthly_store.current_monthly(spark, store)

@@ -1265,13 +1265,7 @@ class ConsolidationRun:
 
     @cached_property
     def platform_topic(self) -> DataFrame:
-        files = self.file_facts.where(F.col("platform").isin("jd", "douyin"))
-        return files.groupBy("platform").agg(
-            F.coalesce(
-                F.min_by(F.when(F.col("topic") != "", F.col("topic")), F.when(F.col("topic") != "", F.col("file_key"))),
-                F.lit(""),
-            ).alias("topic")
-        )
+        return topic_of_platforms(self.file_facts)
 
     def product_category_monthly(self) -> DataFrame:
         sums = self._sums("douyin")
@@ -1288,14 +1282,18 @@ class ConsolidationRun:
         )
 
     def monthly_merge(self) -> DataFrame:
-        jd = (
-            self._sums("jd")
-            .join(self.lineage("jd").select("month", "category", "source_files"), ["month", "category"], "left")
-            .crossJoin(F.broadcast(self.platform_topic.where(F.col("platform") == "jd").select("topic")))
-            .select(F.lit("jd").alias("platform"), "topic", "month", "category", *KEYWORD_MEASURES, "source_files")
-        )
-        dy = self.product_category_monthly().drop("file_count")
-        return _merge_platforms(jd, dy)
+        return self.merged_monthly(self._detail("jd"), self._detail("douyin"), self.platform_topic)
+
+    def merged_monthly(self, keywords: DataFrame, products: DataFrame, topics: DataFrame) -> DataFrame:
+        """monthly_merge over the given keyword and product rows: ``month``,
+        ``category``, ``file_key`` and the measures, in any parts that add up."""
+        sides = []
+        for platform, detail, measures in (("jd", keywords, KEYWORD_MEASURES), ("douyin", products, PRODUCT_MEASURES)):
+            files = self.lineage(platform, detail).select("month", "category", "source_files")
+            topic = F.broadcast(topics.where(F.col("platform") == platform).select("topic"))
+            sums = self._sums(platform, detail).join(files, ["month", "category"], "left").crossJoin(topic)
+            sides.append(sums.select(F.lit(platform).alias("platform"), "topic", "month", "category", *measures, "source_files"))
+        return _merge_platforms(*sides)
 
     def top_k_merge(self) -> DataFrame:
         topic = self.platform_topic.where(F.col("platform") == "jd").select("topic")
@@ -1544,6 +1542,14 @@ class ConsolidationRun:
         )
 
 
+def topic_of_platforms(files: DataFrame) -> DataFrame:
+    """One topic per platform: the first non-empty one among its files."""
+    named = F.col("topic") != ""
+    return files.where(F.col("platform").isin("jd", "douyin")).groupBy("platform").agg(
+        F.coalesce(F.min_by(F.when(named, F.col("topic")), F.when(named, F.col("file_key"))), F.lit("")).alias("topic")
+    )
+
+
 def _merge_platforms(jd: DataFrame, dy: DataFrame) -> DataFrame:
     """monthly_merge layout: both measure sets, zeros where a platform has
     none, '' for missing text."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution with skew-join
 # splitting, UTC timestamps, Arrow batches for the few pandas UDFs.
@@ -52,6 +52,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the cluster's shared checkpoint folder and go on from
+    there: it is computed once, and a lost executor costs no recomputation."""
+    folder, context = shared_folder(df.sparkSession), df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, on any file system Spark can read."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)

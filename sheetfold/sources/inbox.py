@@ -133,13 +133,14 @@ def listed_files(uploads: DataFrame, decoded: DataFrame) -> DataFrame:
     """The newest version of every file, as an ``export_files`` listing with
     the columns ``upload_id``, ``member`` and ``load_error`` beside it.
 
+    ``uploads`` holds ``upload_id``, ``name``, ``uploaded_at`` and ``size_bytes``.
     A file is a loose upload or an archive member.  A later archive replaces
     only members that it holds too, and an unreadable one replaces nothing.
     The file ids are only stable once the listing is written."""
     files = (
         decoded.groupBy("upload_id", "member")
         .agg(F.max("load_error").alias("load_error"))
-        .join(uploads.select("upload_id", "name", "uploaded_at", F.length("content").alias("size_bytes")), "upload_id")
+        .join(uploads.select("upload_id", "name", "uploaded_at", "size_bytes"), "upload_id")
         .where(~is_archive(F.col("name")) | F.col("member").isNotNull())
         .withColumn("file_key", F.concat_ws("/", "name", "member"))
     )

@@ -1,16 +1,10 @@
 """Keep the merged monthly table current while uploads arrive.
 
 The upload listing is read as a stream of Parquet files (one or more
-listing rows per file, in upload order).  Each micro-batch:
-
-1. lands its listing rows under ``<state>/uploads/batch=<id>`` (overwrite,
-   so a micro-batch replayed after a restart replaces itself and no upload
-   is counted twice);
-2. recomputes the merged monthly table over every upload received so far
-   (a later upload of a file_key replaces the earlier version, an upload
-   for an old month restates that month);
-3. rewrites, in ``<state>/monthly``, only the months its uploads touch
-   (all months of a platform whose topic changed).
+listing rows per file, in upload order).  Each micro-batch
+parses its own uploads only and rewrites the months that they touch (see
+:mod:`sheetfold.plans.monthly_store`).  A micro-batch replayed after a restart
+finds its uploads applied and changes nothing, or applies them if it had failed.
 
 Progress lives in the checkpoint folder; both folders must be on storage
 every executor shares.
@@ -19,18 +13,9 @@ every executor shares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..plans.publish import stored_rows, upsert_monthly
-from ..plans.run import ConsolidationRun
-from ..session import table_exists
-from ..sources.tables import inputs_from_frames
-
-MONTHLY_COLUMNS = [
-    "platform", "topic", "month", "category", "units", "revenue", "views", "orders",
-    "search_users", "searches", "click_users", "clicks", "gmv", "deals", "listings",
-]
+from ..plans import monthly_store
 
 
 def start_upload_stream(
@@ -38,7 +23,6 @@ def start_upload_stream(
     landing: str,
     listing_schema,
     sheet_rows: DataFrame,
-    review_replies: DataFrame,
     field_aliases: DataFrame,
     category_terms: DataFrame,
     platform_markers: DataFrame,
@@ -49,32 +33,12 @@ def start_upload_stream(
 ) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once every landed
     listing file is processed."""
-    uploads_path = f"{state}/uploads"
-    monthly_path = f"{state}/monthly"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.limit(1).count() == 0:
-            return
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch").parquet(uploads_path)
-        so_far = spark.read.parquet(uploads_path).drop("batch")
-        run = ConsolidationRun(
-            inputs_from_frames(so_far, sheet_rows, review_replies, field_aliases, category_terms, platform_markers)
-        )
-        try:
-            fresh = run._keep(run.monthly_merge())
-            new_ids = batch.select("file_id")
-            touched = run.file_facts.join(new_ids, "file_id", "left_semi").select("month")
-            # a platform whose topic changed restates every one of its months
-            if table_exists(spark, monthly_path):
-                stored = stored_rows(spark, monthly_path, "platform")
-                old_topics = stored.select("platform", F.col("topic").alias("_old")).distinct()
-                changed = run.platform_topic.join(old_topics, "platform").where(F.col("topic") != F.col("_old"))
-                touched = touched.unionByName(fresh.join(changed.select("platform"), "platform", "left_semi").select("month"))
-            upsert_monthly(spark, monthly_path, fresh, touched.distinct(), batch_id + 1)
-        finally:
-            run.release()
+        if not batch.isEmpty():
+            monthly_store.apply_uploads(
+                state, batch, sheet_rows, field_aliases, category_terms, platform_markers, run_number=batch_id + 1
+            )
 
     stream = (
         spark.readStream.schema(listing_schema)
@@ -88,4 +52,4 @@ def start_upload_stream(
 
 def current_monthly(spark: SparkSession, state: str) -> DataFrame:
     """The merged monthly table the stream keeps current."""
-    return stored_rows(spark, f"{state}/monthly", "platform").select(*MONTHLY_COLUMNS)
+    return monthly_store.current_monthly(spark, state).drop("source_files", "updated_run")

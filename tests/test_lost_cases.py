@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.replies import parse_reply
 from sheetfold.functions.text import nfkc_strip
-from sheetfold.plans.publish import _write_partition, stored_rows, upsert_monthly
+from sheetfold.plans.monthly_store import stored_rows, upsert_monthly
+from sheetfold.plans.publish import _write_partition
 from sheetfold.session import table_exists
 from sheetfold.sources.decode import decode_csv
 
