@@ -14,6 +14,7 @@ missing or failed, up to a number of attempts.
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Callable
 
 import pandas as pd
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from ..operators import review
 from ..session import shared_folder, table_exists
 from . import tables as T
+from .run import ConsolidationRun
 
 # Executors run the reviewer wrapper without the package installed: ship
 # the module's functions by value.
@@ -165,36 +167,69 @@ def reply_retry_rounds(spark: SparkSession, folder: str, reviewer=no_reviewer, a
     return retry_rounds(T.review_requests(spark, folder), store, reviewer, attempts)
 
 
-def advisory_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Report-only reviewer output as rows: fix suggestions for errors
-    (one row per suggestion of the latest usable error_fix reply of each
-    subject) and run summaries (the summary text of the latest usable
-    summary reply of each subject).  Nothing here changes a result table."""
-    log = review.reply_log(spark.read.parquet(f"{folder.rstrip('/')}/review_replies.parquet"))
-    tasks = log.where(F.col("task").isin("error_fix", "summary"))
-    latest = review.latest_replies(tasks, None, ["task", "subject"])
-    ok = F.col("ok")
-    usable = latest.where(review.usable(ok))
-    fixes = usable.where(F.col("task") == "error_fix").select(
-        "task",
-        "subject",
-        F.inline(
-            F.coalesce(
-                F.from_json(
-                    F.get_json_object(ok["strict"], "$.suggestions"),
-                    "array<struct<error_type:string,reason:string,fix:string>>",
-                ),
-                F.array().cast("array<struct<error_type:string,reason:string,fix:string>>"),
-            )
-        ),
-        ok["confidence"].alias("confidence"),
+# Errors of a run that one request shows to the reviewer.
+ERRORS_SHOWN = 30
+
+
+def advisory_requests(run: ConsolidationRun) -> DataFrame:
+    """What a finished run asks its reviewer about: whether the merged tables fit
+    the files, what to do about its first errors (none, no request), and a summary.
+    ``subject`` holds the run's own figures or errors as JSON, so a later run with the same
+    results finds the stored reply."""
+    counts = run.overview_counts()
+    fit = F.to_json(F.struct("monthly_rows", "ranking_rows", "jd_files", "douyin_files"))
+    outcome = F.to_json(F.struct("files_scanned", "jd_files", "douyin_files", "unknown_files", "failed_files", "manual_items"))
+    asked = counts.select(F.inline(F.array(
+        F.struct(F.lit("merge_check").alias("task"), fit.alias("subject")),
+        F.struct(F.lit("summary").alias("task"), outcome.alias("subject")),
+    )))
+    errors = run.error_report()
+    first = errors.orderBy("platform", "file_key", "sheet", "row_number", "column", "reason").limit(ERRORS_SHOWN)
+    shown = first.agg(F.sort_array(F.collect_list(F.struct(*errors.columns))).alias("errors")).where(F.size("errors") > 0)
+    no_text = F.lit(None).cast("string")
+    return asked.union(shown.select(F.lit("error_fix"), F.to_json("errors"))).select(
+        "task", no_text.alias("platform"), "subject", no_text.alias("sheet"), F.lit(None).cast("long").alias("file_id")
     )
-    summaries = usable.where(F.col("task") == "summary").select(
-        "task",
-        "subject",
-        F.lit(None).cast("string").alias("error_type"),
-        F.lit(None).cast("string").alias("reason"),
-        F.coalesce(review.text_field(ok, "summary"), review.text_field(ok, "text"), ok["strict"]).alias("fix"),
-        ok["confidence"].alias("confidence"),
+
+
+def advice_of(log: DataFrame) -> DataFrame:
+    """Advice in the latest usable reply of each task and subject: one row per
+    issue of a merge check, per suggested fix and per summary."""
+    tasks = log.where(F.col("task").isin("merge_check", "error_fix", "summary"))
+    ok = F.col("ok")
+    usable = review.latest_replies(tasks, None, ["task", "subject"]).where(review.usable(ok))
+    entry = "array<struct<error_type:string,reason:string,fix:string>>"
+    text = F.coalesce(review.text_field(ok, "summary"), review.text_field(ok, "text"), ok["strict"])
+    issues = F.from_json(review.text_field(ok, "issues"), "array<string>")
+    nothing = F.lit(None).cast("string")
+    found = (
+        F.when(F.col("task") == "error_fix", F.from_json(review.text_field(ok, "suggestions"), entry))
+        .when(F.col("task") == "merge_check", F.transform(issues, lambda i: F.struct(nothing.alias("error_type"), i.alias("reason"), nothing.alias("fix"))))
+        .otherwise(F.array(F.struct(nothing.alias("error_type"), nothing.alias("reason"), text.alias("fix"))))
     )
-    return fixes.unionByName(summaries).withColumnRenamed("fix", "advice")
+    return usable.select("task", "subject", F.inline(found), ok["confidence"].alias("confidence")).withColumnRenamed("fix", "advice")
+
+
+def review_outcome(run: ConsolidationRun, store: str, reviewer: Callable[[pd.DataFrame], pd.DataFrame] = no_reviewer) -> DataFrame:
+    """Ask the reviewer about a finished run; the replies go to ``store`` first.
+    Nothing in them changes a result table.  Without a usable summary, one is
+    written from the run's counts."""
+    spark = run.spark
+    requests = run._keep(advisory_requests(run))
+    log = review.reply_log(obtain_replies(requests, store, reviewer, partitions=1))
+    advice = run._keep(advice_of(log.join(requests.select("task", "subject"), ["task", "subject"], "left_semi")))
+    if not advice.where("task = 'summary'").isEmpty():
+        return advice
+    counts = F.from_json("subject", "files_scanned long, jd_files long, douyin_files long, unknown_files long, failed_files long")
+    sentence = F.format_string("files %d: jd %d, douyin %d, unknown %d, failed %d", *(counts[c] for c in ("files_scanned", "jd_files", "douyin_files", "unknown_files", "failed_files")))
+    no_text = F.lit(None).cast("string")
+    plain = requests.where("task = 'summary'").select("task", "subject", no_text.alias("error_type"), no_text.alias("reason"), sentence.alias("advice"), F.lit(1.0).alias("confidence"))
+    return advice.union(plain)
+
+
+def advisory_reviews(spark: SparkSession, folder: str, reviewer: Callable[[pd.DataFrame], pd.DataFrame] = no_reviewer) -> DataFrame:
+    """Report-only advice on the run of a folder, followed by the advice on single
+    files that the reply log holds."""
+    store = f"{shared_folder(spark)}/advice-{uuid.uuid4().hex}"
+    logged = review.reply_log(spark.read.parquet(f"{folder.rstrip('/')}/review_replies.parquet"))
+    return review_outcome(T.run_for(spark, folder), store, reviewer).union(advice_of(logged))

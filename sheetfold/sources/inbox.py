@@ -113,20 +113,20 @@ def decode_uploads(uploads: DataFrame) -> DataFrame:
     """Sheet rows of every data file among ``uploads`` (upload_id, name,
     content); ``member`` is the path inside an archive, null for a loose
     file.  One file at a time is held in memory."""
-    data = is_archive(F.col("name")) | _is_loose_data_file(F.col("name"))
+    data = is_archive(F.col("name")) | names_data_file(F.col("name"))
     return uploads.where(data).select("upload_id", "name", "content").mapInArrow(_decode, DECODED)
 
 
-def _base(path: Column) -> Column:
+def base_name(path: Column) -> Column:
     return F.element_at(F.split(path, "/"), -1)
 
 
-def _extension(path: Column) -> Column:
-    return F.regexp_extract(_base(path), r"(?s)^.+(\.[^.]*)$", 1)
+def extension_of(path: Column) -> Column:
+    return F.regexp_extract(base_name(path), r"(?s)^.+(\.[^.]*)$", 1)
 
 
-def _is_loose_data_file(name: Column) -> Column:
-    return is_data_file(name, _base(name), _extension(name))
+def names_data_file(name: Column) -> Column:
+    return is_data_file(name, base_name(name), extension_of(name))
 
 
 def listed_files(uploads: DataFrame, decoded: DataFrame) -> DataFrame:
@@ -156,9 +156,9 @@ def listed_files(uploads: DataFrame, decoded: DataFrame) -> DataFrame:
             "file_key",
             F.col("file_key").alias("path"),
             F.coalesce("member", "name").alias("relative_path"),
-            _base(F.col("file_key")).alias("file"),
+            base_name(F.col("file_key")).alias("file"),
             F.when(at_root, F.regexp_replace(folder, r"(?i)\.zip$", "")).otherwise(folder).alias("parent_dir"),
-            _extension(F.col("file_key")).alias("extension"),
+            extension_of(F.col("file_key")).alias("extension"),
             F.when(F.col("member").isNotNull(), F.col("name")).alias("archive"),
             F.col("size_bytes").cast("long").alias("size_bytes"),
             "uploaded_at",
