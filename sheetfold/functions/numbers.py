@@ -52,10 +52,11 @@ _UNSIGNED_WITH_UNIT = r"^([0-9]+(?:\.[0-9]+)?)(千|万|亿|[kKwW])?$"
 _UNSIGNED = r"^([0-9]+(?:\.[0-9]+)?)()$"
 _DASH_SPLIT = r"(?s)^(.*?[0-9])-([0-9].*)$"
 
-# Exact types.  A number as it stands and every estimate have 26 integer and
-# 12 fractional digits; one that a unit multiplies has 22 and 8 before it.
+# Exact type of measures: 26 integer and 12 fractional digits.
 _EXACT = "decimal(38,12)"
-_DEC = "decimal(30,8)"
+
+# Digits that the exact type may not hold.
+_MANY_DIGITS = r"[0-9]{24}|\.[0-9]{9}"
 
 
 def canonical_text(raw: Column) -> Column:
@@ -76,19 +77,25 @@ def is_empty_marker(canon: Column) -> Column:
     return canon.isNull() | F.lower(canon).isin(*EMPTY_MARKERS)
 
 
-def _unit_factor(unit: Column) -> Column:
-    pairs = [F.lit("")] + [F.lit(1)]
+def _scientific(text: Column, pattern: str) -> Column:
+    """A whole text ``[sign]N[unit]`` (pattern groups 1 and 2) with its unit as
+    an exponent, such as ``1.5e4``; null when the text has another shape."""
+    pairs = [F.lit(""), F.lit("e0")]
     for name, factor in UNIT_FACTORS.items():
-        pairs += [F.lit(name), F.lit(factor)]
-    return F.try_element_at(F.create_map(*pairs), unit).cast("decimal(10,0)")
+        pairs += [F.lit(name), F.lit(f"e{len(str(factor)) - 1}")]
+    digits = F.regexp_extract(text, pattern, 1)
+    return F.when(digits != "", F.concat(digits, F.try_element_at(F.create_map(*pairs), F.regexp_extract(text, pattern, 2))))
 
 
 def number_of(text: Column, pattern: str = _WITH_UNIT) -> Column:
-    """Exact value of a whole text ``[sign]N[unit]`` (pattern groups 1 and
-    2), null when the text has another shape or is null."""
-    digits = F.regexp_extract(text, pattern, 1)
-    unit = F.regexp_extract(text, pattern, 2)
-    return F.when(digits != "", digits.try_cast(_DEC) * _unit_factor(unit))
+    """Exact value of a whole text ``[sign]N[unit]``, null when the text has
+    another shape, is null, or has more integer digits than the exact type."""
+    return _scientific(text, pattern).try_cast(_EXACT)
+
+
+def float_of(text: Column, pattern: str = _WITH_UNIT) -> Column:
+    """The double nearest to the value, with any number of digits."""
+    return _scientific(text, pattern).try_cast("double")
 
 
 # Kind codes carried beside each cell inside the parsing lambda.
@@ -109,10 +116,12 @@ def _parse_one(text: Column, kind: Column) -> Column:
     def bound_value(body: Column) -> Column:
         return F.when(rate, number_of(body, _UNSIGNED)).otherwise(number_of(body, _UNSIGNED_WITH_UNIT))
 
-    def pair(form: str, value: Column | None) -> Column:
+    def pair(form: str, value: Column | None, unbounded: Column | None = None) -> Column:
+        """``unbounded`` is the value as a double, used where nothing is rounded."""
         return F.struct(
             F.lit(form).alias("form"),
             (value if value is not None else F.lit(None)).try_cast(_EXACT).alias("estimate"),
+            F.when(kind == 3, unbounded if unbounded is not None else F.lit(None)).cast("double").alias("unbounded"),
         )
 
     def shapes(t: Column) -> Column:
@@ -133,16 +142,17 @@ def _parse_one(text: Column, kind: Column) -> Column:
         )
 
     def form_and_estimate(c: Column, s: Column) -> Column:
-        t = s["t"]
+        t, left, right = s["t"], s["left"], s["right"]
+        middle = F.when(t.rlike(_MANY_DIGITS), (float_of(left) + float_of(right)) / 2)
         return (
             F.when(is_empty_marker(c), pair("empty", None))
             .when(~rate & (kind != 3) & c.contains("%"), pair("percent", None))
             .when(t == "", pair("error", None))
-            .when(t.rlike(_PLAIN), pair("single", t.try_cast(_EXACT)))
-            .when(s["upper"].isNotNull(), pair("upper_bound", bound_value(s["upper"]) * half))
-            .when(s["lower"].isNotNull(), pair("lower_bound", bound_value(s["lower"])))
-            .when(s["left"].isNotNull(), pair("range", (number_of(s["left"]) + number_of(s["right"])) * half))
-            .otherwise(pair("single", number_of(t)))
+            .when(t.rlike(_PLAIN), pair("single", t.try_cast(_EXACT), t.try_cast("double")))
+            .when(s["upper"].isNotNull(), pair("upper_bound", bound_value(s["upper"]) * half, float_of(s["upper"], _UNSIGNED_WITH_UNIT) / 2))
+            .when(s["lower"].isNotNull(), pair("lower_bound", bound_value(s["lower"]), float_of(s["lower"], _UNSIGNED_WITH_UNIT)))
+            .when(left.isNotNull(), pair("range", (number_of(left) + number_of(right)) * half, middle))
+            .otherwise(pair("single", number_of(t), float_of(t)))
         )
 
     def finish(c: Column, fe: Column) -> Column:
@@ -156,12 +166,14 @@ def _parse_one(text: Column, kind: Column) -> Column:
                 .when(kind == 2, F.bround(exact, 4))
                 .otherwise(exact)
             ).try_cast("decimal(30,4)")
-            return F.struct(f["form"].alias("form"), exact.alias("exact"), rounded.alias("rounded"))
+            return F.struct(f["form"].alias("form"), exact.alias("exact"), rounded.alias("rounded"), f["unbounded"].alias("unbounded"))
 
         def outcome(v: Column) -> Column:
             form = v["form"]
-            ok = ~form.isin("empty", "percent", "error") & v["exact"].isNotNull() & v["rounded"].isNotNull()
-            return F.struct(form.alias("form"), v["exact"].alias("exact"), v["rounded"].alias("rounded"), ok.alias("ok"))
+            known = v["unbounded"].isNotNull() | (v["exact"].isNotNull() & v["rounded"].isNotNull())
+            ok = ~form.isin("empty", "percent", "error") & known
+            estimate = F.coalesce(v["unbounded"], v["exact"].cast("double"))
+            return F.struct(form.alias("form"), v["exact"].alias("exact"), v["rounded"].alias("rounded"), ok.alias("ok"), estimate.alias("estimate"))
 
         def build(o: Column) -> Column:
             form, exact, ok = o["form"], o["exact"], o["ok"]
@@ -174,10 +186,10 @@ def _parse_one(text: Column, kind: Column) -> Column:
                 .when(ok, "")
                 .otherwise(REASON_UNPARSED)
                 .alias("reason"),
-                F.when(ok, exact.cast("double")).alias("estimate"),
+                F.when(ok, o["estimate"]).alias("estimate"),
                 F.when(ok, exact).alias("exact"),
                 F.when(ok, o["rounded"]).alias("value"),
-                F.when(kind == 3, number_of(c).cast("double")).alias("number"),
+                F.when(kind == 3, float_of(c)).alias("number"),
             )
 
         return _bind(fe, lambda f: _bind(rounded_of(f), lambda v: _bind(outcome(v), build)))
@@ -193,7 +205,7 @@ def _parse_one(text: Column, kind: Column) -> Column:
     # rewrite and the rule chain; CASE evaluates only the branch it takes
     return (
         F.when(text.isNull(), finish(text, pair("empty", None)))
-        .when(text.rlike(_PLAIN), finish(text, pair("single", text.try_cast(_EXACT))))
+        .when(text.rlike(_PLAIN), finish(text, pair("single", text.try_cast(_EXACT), text.try_cast("double"))))
         .otherwise(full)
     )
 

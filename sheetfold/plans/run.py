@@ -568,7 +568,11 @@ class ConsolidationRun:
             *sorts,
             key_of_display(F.col("keyword")).alias("keyword_key"),
         )
-        stored = self._keep(stored.withColumn("rule", classify.classify_keyword(F.col("keyword_key"), rules)))
+        if rules.keyword_terms is None:
+            stored = self._keep(stored.withColumn("rule", classify.classify_keyword(F.col("keyword_key"), rules)))
+        else:
+            stored = self._keep(stored)
+            stored = self._keep(stored.join(self._keep(classify.classify_keys(stored, rules.keyword_terms)), "keyword_key"))
         return stored.select("*", *[F.get("cells", F.col(col)).alias(raw) for raw, col in raw_columns.items()])
 
     @cached_property

@@ -34,6 +34,9 @@ INPUT_TABLES = (
 # need a join plan instead of literal expressions.
 MAX_RULE_ROWS = 20_000
 
+# Keyword terms that are compiled into an expression; more stay a table.
+LISTED_TERMS = 1_000
+
 
 @dataclass(frozen=True)
 class Alias:
@@ -83,6 +86,7 @@ class Rules:
     aliases: list[Alias]
     terms: list[Term]
     markers: list[Marker]
+    keyword_terms: DataFrame | None = None  # set when there are too many to list
 
     @classmethod
     def from_tables(cls, field_aliases: DataFrame, category_terms: DataFrame, platform_markers: DataFrame) -> "Rules":
@@ -91,6 +95,11 @@ class Rules:
             for r in _bounded_rows(field_aliases.select("rule_set", "field", "alias_rank", "alias", "alias_id"), "field_aliases")
         ]
         aliases.sort(key=lambda a: (a.rule_set, a.field, a.rank))
+        keyword_terms = category_terms.where("rule_set = 'jd'")
+        if keyword_terms.limit(LISTED_TERMS + 1).count() > LISTED_TERMS:
+            category_terms = category_terms.where("rule_set <> 'jd'")
+        else:
+            keyword_terms = None
         terms = [
             Term(
                 r.rule_set,
@@ -110,7 +119,7 @@ class Rules:
             for r in _bounded_rows(platform_markers, "platform_markers")
         ]
         markers.sort(key=lambda m: (m.platform, m.kind, m.rank))
-        return cls(aliases, terms, markers)
+        return cls(aliases, terms, markers, keyword_terms)
 
     def fields(self, rule_set: str) -> list[str]:
         seen: list[str] = []

@@ -33,6 +33,13 @@ CASES = [
     ("2.66500000001", "amount", "success", Decimal("2.67"), 2.66500000001),
     ("0.12345678", "absolute", "success", None, 0.12345678),
     ("1" + "0" * 24, "absolute", "success", None, 1e24),
+    ("0.1234567890123", "absolute", "success", None, 0.1234567890123),
+    ("2.3k", "absolute", "success", None, 2300.0),
+    ("1234567890123456789012345", "amount", "success", Decimal("1234567890123456789012345"), 1234567890123456789012345.0),
+    ("1234567890123456789012345~1234567890123456789012347", "amount", "success", Decimal("1234567890123456789012346"), 1234567890123456789012346.0),
+    ("12345678901234567890123万", "absolute", "success", None, 1.2345678901234567890123e26),
+    ("1" * 30 + "~" + "3" * 30, "absolute", "success", None, float("2" * 30)),
+    ("0.1~0.2", "absolute", "success", None, 0.15),
     ("1万-2万", "count", "error", None, None),
     (">=1000", "count", "error", None, None),
     ("10万+", "count", "error", None, None),
@@ -68,6 +75,12 @@ def test_cell(parsed, index):
         assert cell["estimate"] == pytest.approx(estimate), raw
 
 
+def test_whole_numbers_keep_all_digits(parsed):
+    numbers = {CASES[i][0]: parsed[i]["absolute"]["number"] for i in parsed}
+    assert numbers["0.1234567890123"] == 0.1234567890123 and numbers["2.3k"] == 2300.0
+    assert numbers["12345678901234567890123万"] == 12345678901234567890123e4
+
+
 def test_reasons(parsed):
     reasons = {CASES[i][0]: parsed[i]["count"]["reason"] for i in parsed}
     assert reasons["5%"] == "绝对数字段出现百分比"
