@@ -5,17 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_folder
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the cluster's shared checkpoint folder and go on from
-    there: it is computed once, and a lost executor costs no recomputation."""
-    folder = shared_folder(df.sparkSession)
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return df.checkpoint()
+from ..session import checkpointed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ import os
 import string
 from collections import ChainMap
 from collections.abc import Iterator
-from functools import cache
 from operator import add
 from unicodedata import is_normalized
 
@@ -25,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Runs of letters whose ids a worker remembers, and texts encoded together:
+# Runs of letters whose ids a task remembers, and texts encoded together:
 # both bound a worker's memory.
 KNOWN_RUNS, TEXTS_TOGETHER = 200_000, 2000
 
@@ -90,12 +89,6 @@ class WordEncoder:
         return b"".join([i.to_bytes(4, "little") for i in encoded.ids])
 
 
-@cache
-def word_encoder(path: str) -> WordEncoder:
-    """One encoder for all tasks of a worker process."""
-    return WordEncoder(path)
-
-
 class HarmonicBins:
     """Open bins of one worker, one per piece length."""
 
@@ -155,7 +148,8 @@ def pack(
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, end = word_encoder(tokenizer), end_id.to_bytes(4, "little")
+        # One encoder per task: Spark reuses the process for other work, which needs the memory.
+        encoder, end = WordEncoder(tokenizer), end_id.to_bytes(4, "little")
         bins = HarmonicBins(capacity, TaskContext.get().partitionId() << 40)
         rows: list[tuple] = []
         for batch in batches:
