@@ -1,19 +1,19 @@
 """Packing of tokenized documents into training sequences.
 
-Harmonic packing: lengths fall into classes of the reciprocals of the
-capacity (all of it, a half, a quarter, ...), and a bin of a class takes a
-fixed number of pieces.  A document may be cut, so it is cut where every piece
-fills its class exactly: into its full sequences and the binary digits of
-the rest.  Bins then close without padding, and each worker fills bins of its
-own input without a shuffle.  The pieces left in a worker's open bins form
-shorter sequences whose lengths are powers of two, which need no padding either.
+Harmonic packing: lengths fall into classes by the reciprocals of the capacity
+(over a half of it, over a third, ...), and a bin of class k takes k whole
+documents.  The space left in a full bin is topped up with short documents, of
+which only the last is cut, so a sequence needs no padding and most documents
+stay whole.  Each worker fills bins of its own input without a shuffle.
+What is left at its end is cut into full sequences and a few shorter ones
+whose lengths are powers of two, which need no padding either.
 """
 
 from __future__ import annotations
 
 import os
 import string
-from collections import ChainMap
+from collections import ChainMap, deque
 from collections.abc import Iterator
 from operator import add
 from unicodedata import is_normalized
@@ -28,6 +28,10 @@ from pyspark.sql import functions as F
 # both bound a worker's memory.
 KNOWN_RUNS, TEXTS_TOGETHER = 200_000, 2000
 
+# Documents of at most a CLASSES-th of the capacity top up other bins.  Beyond
+# MOST_WAITING full bins with space left, the next document does so at any length.
+CLASSES, MOST_WAITING = 16, 8
+
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -90,32 +94,66 @@ class WordEncoder:
 
 
 class HarmonicBins:
-    """Open bins of one worker, one per piece length."""
+    """Open bins of one worker, one per class, and what tops up full ones."""
 
     def __init__(self, capacity: int, first_sequence: int):
         self.capacity, self.next_sequence = capacity, first_sequence
         self.open: dict[int, list[tuple]] = {}
+        self.waiting: list[list[tuple]] = []  # full bins with space left
+        self.fillers: deque[tuple] = deque()
+        self.filler_tokens = 0
 
     def add(self, doc: int, ids: bytes) -> Iterator[tuple]:
-        """Cut one document; yield the pieces of every bin that this fills."""
+        """Place one document; yield the pieces of every sequence that this completes."""
         total = len(ids) // 4
         start = 0
-        while start < total:
-            length = min(self.capacity, 1 << (total - start).bit_length() - 1)
-            pieces = self.open.setdefault(length, [])
-            pieces.append((doc, start, length, ids[4 * start : 4 * (start + length)], total))
-            start += length
-            if len(pieces) * length == self.capacity:
-                yield from self._close(self.open.pop(length))
+        while total - start > self.capacity:
+            yield from self._close([(doc, start, self.capacity, ids[4 * start : 4 * (start + self.capacity)], total)])
+            start += self.capacity
+        piece = (doc, start, total - start, ids[4 * start :], total)
+        count = self.capacity // piece[2]
+        if count >= CLASSES or len(self.waiting) >= MOST_WAITING:
+            self.fillers.append(piece)
+            self.filler_tokens += piece[2]
+        else:
+            pieces = self.open.setdefault(count, [])
+            pieces.append(piece)
+            if len(pieces) == count:
+                self.waiting.append(self.open.pop(count))
+        yield from self._top_up()
 
     def rest(self) -> Iterator[tuple]:
-        """Close the open bins as sequences of two, four, eight, ... tokens."""
-        for pieces in self.open.values():
-            while pieces:
-                count = 1 << len(pieces).bit_length() - 1
-                yield from self._close(pieces[:count])
-                pieces = pieces[count:]
-        self.open = {}
+        """Close everything that is still open, in sequences cut from one row of pieces."""
+        for pieces in [*self.waiting, *self.open.values()]:
+            self.fillers.extend(pieces)
+        self.waiting, self.open = [], {}
+        self.filler_tokens = sum(piece[2] for piece in self.fillers)
+        yield from self._top_up()
+        while self.filler_tokens:
+            yield from self._close(self._take(1 << self.filler_tokens.bit_length() - 1))
+
+    def _top_up(self) -> Iterator[tuple]:
+        """Complete waiting bins, and sequences of short documents alone."""
+        while True:
+            pieces = self.waiting[0] if self.waiting else []
+            space = self.capacity - sum(piece[2] for piece in pieces)
+            if self.filler_tokens < space:
+                return
+            yield from self._close(pieces + self._take(space))
+            self.waiting = self.waiting[1:]
+
+    def _take(self, tokens: int) -> list[tuple]:
+        """The next fillers, the last one cut to end after ``tokens``."""
+        taken = []
+        self.filler_tokens -= tokens
+        while tokens:
+            doc, start, length, ids, total = self.fillers.popleft()
+            if length > tokens:
+                self.fillers.appendleft((doc, start + tokens, length - tokens, ids[4 * tokens :], total))
+                length, ids = tokens, ids[: 4 * tokens]
+            taken.append((doc, start, length, ids, total))
+            tokens -= length
+        return taken
 
     def _close(self, pieces: list[tuple]) -> Iterator[tuple]:
         offset = 0
@@ -136,14 +174,13 @@ def pack(
     """Tokenize documents and pack them into sequences of ``capacity`` tokens.
 
     ``tokenizer`` is the path of a tokenizer file that every worker can read
-    and that drops white space; ``capacity`` is a power of two.  A document
-    is its ids followed by ``end_id``; a null or empty text is that id alone.
+    and that drops white space.  A document is its ids followed by ``end_id``; a null or empty text is that id alone.
     Returns one row per piece: ``doc_id``, ``start`` (ids of the document
     before it), ``length``, ``ids`` (little-endian unsigned 32-bit),
     ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.
     Repeated doc_ids are packed as documents of their own."""
-    if capacity < 1 or capacity & (capacity - 1):
-        raise ValueError("capacity must be a power of two")
+    if capacity < 1:
+        raise ValueError("capacity must be positive")
     schema = pa.schema([(n, pa.binary() if n == "ids" else pa.int64()) for n in (f.split()[0] for f in PIECES.split(", "))])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
