@@ -90,13 +90,13 @@ def _block_links(block: pd.DataFrame, rows: np.ndarray, min_cosine: float) -> pd
         if (root == before).all():
             break
     ids, hit = block.node.to_numpy(), links > 0
-    return pd.DataFrame({"node": ids[hit], "links": links[hit], "root": ids[root[hit]]})
+    return pd.DataFrame({"twin": block.twin.to_numpy()[hit], "node": ids[hit], "links": links[hit], "root": ids[root[hit]]})
 
 
 def _linked(blocks: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     """Links of several cells that came to a task together."""
     blocks = blocks.sort_values(["cell", "node"], ignore_index=True)
-    found = [pd.DataFrame({"node": [], "links": [], "root": []}, dtype="int64")]
+    found = [pd.DataFrame({"twin": [], "node": [], "links": [], "root": []}).astype({"node": "int64", "links": "int64", "root": "int64"})]
     starts = np.flatnonzero(np.diff(blocks.cell.to_numpy(), prepend=-1))
     for start, stop in zip(starts, [*starts[1:], len(blocks)]):
         block = blocks[start:stop]
@@ -114,7 +114,9 @@ def near_duplicates(
     Returns one row per vector: ``vec_id``, ``n_links`` (other vectors linked
     directly), ``component_id`` (smallest vec_id reachable) and ``kept`` (true for
     that one).  Vectors that are null, empty or zero or hold null or non-finite
-    components, and those without a label, link with nothing.
+    components, and those without a label or an id, link with nothing.  A repeated
+    row is a vector of its own, so it counts as a link of its copies; different vectors that share
+    an id have links of their own but belong to one component.
 
     Equal vectors are joined first, by one aggregation.  A cell with more than BLOCK_ROWS
     vectors is cut into parts, and every pair of parts is a block of its own,
@@ -135,31 +137,38 @@ def near_duplicates(
             yield pd.DataFrame({"twin": [r[0] for r in rows], "code": pd.array([r[1] for r in rows], "Int64")})
 
     vectors = vectors.select(F.col(id_column).alias("vec_id"), F.col(label_column).alias("label"), F.col(vector_column).alias("embedding"))
-    marked = checkpointed(vectors.select("vec_id", "label", sketched("embedding").alias("sketch")).select("vec_id", "label", "sketch.*"))
-    able = marked.where("twin is not null and label is not null")
-    twins = able.groupBy("label", "twin").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.min("code").alias("code"))
+    # A twin is told by its label and vector together.
+    twin = F.unhex(F.md5(F.concat(F.col("label").cast("string").cast("binary"), F.col("sketch.twin"))))
+    marked = checkpointed(
+        vectors.select("*", sketched("embedding").alias("sketch"))
+        .select("vec_id", "label", "embedding", F.when(F.col("vec_id").isNotNull(), twin).alias("twin"), "sketch.code")
+    )
+    twins = checkpointed(
+        marked.where("twin is not null").groupBy("twin")
+        .agg(F.first("label").alias("label"), F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("code").alias("code"), F.first("embedding").alias("embedding"))
+    )
     tables = F.explode(F.array(*(F.struct(F.lit(t).alias("tab"), F.shiftrightunsigned("code", 8 * t).bitwiseAND(F.lit(255)).alias("cell")) for t in range(TABLES))))
     cell = ["label", "tab", "cell"]
-    placed = twins.select("label", "node", "copies", "code", tables.alias("place")).select("label", "node", "copies", "code", "place.*")
+    placed = twins.select("label", "twin", "node", "copies", "code", tables.alias("place")).select("label", "twin", "node", "copies", "code", "place.*")
     sizes = placed.groupBy(cell).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"), F.count("*").alias("rows")).where("rows > 1")
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    part = F.pmod(F.xxhash64("twin"), F.col("parts")).cast("int")
     blocks = F.explode(
         F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least("part", other).alias("low"), F.greatest("part", other).alias("high")))
     )
     spread = placed.join(sizes.drop("rows"), cell).withColumn("part", part).withColumn("block", blocks).select("*", "block.*").drop("block", "parts")
     found = checkpointed(
-        spread.join(vectors.select(F.col("vec_id").alias("node"), "embedding"), "node")
+        spread.join(twins.select("twin", "embedding"), "twin")
         .groupBy("label", "tab", F.col("cell") % CELLS_TOGETHER, "low", "high")
-        .applyInPandas(lambda rows: _linked(rows, min_cosine), "node long, links long, root long")
+        .applyInPandas(lambda rows: _linked(rows, min_cosine), "twin binary, node long, links long, root long")
     )
     groups = connected_components(found.select("node", "root"))
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    links = found.groupBy("twin").agg(F.sum("links").alias("links"))
     known = (
-        twins.join(links, "node", "left")
+        twins.join(links, "twin", "left")
         .join(groups, F.col("node") == F.col("id"), "left")
-        .select("label", "twin", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
+        .select("twin", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
     )
-    return marked.join(known, ["label", "twin"], "left").select(
+    return marked.join(known, "twin", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
