@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .vectors import unit_rows, usable
+from .vectors import cosines, unit_rows, usable
 
 # Columns read at once, and how many standard errors a partial distance must
 # lie above the distance to beat.
@@ -55,11 +55,11 @@ def fit(vectors: DataFrame, k: int, sample_rows: int = 4000, max_lists: int = 10
     ``max_lists``.  Each sampled query's true neighbours in the sample tell how many lists
     must be probed to find the share ``recall`` of them.  None without any usable
     vector.  The length that most vectors have is that of the index."""
-    rows = (
-        vectors.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
-        .where(F.col("vector").isNotNull() & F.col("id").isNotNull())
-        .orderBy(F.xxhash64("id"), "id").limit(sample_rows).collect()
-    )
+    vectors = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector")).where("vector is not null and id is not null")
+    chosen = vectors.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(sample_rows)
+    # One row per id, however often it is repeated.
+    one = F.min_by("vector", F.xxhash64("vector")).alias("vector")
+    rows = vectors.join(F.broadcast(chosen), "id").groupBy("id").agg(one).orderBy(F.xxhash64("id"), "id").collect()
     rows = [r for r in rows if usable([math.nan if x is None else x for x in r.vector])]
     if not rows:
         return None
@@ -68,7 +68,8 @@ def fit(vectors: DataFrame, k: int, sample_rows: int = 4000, max_lists: int = 10
     sample, ids = unit_rows([r.vector for r in rows]), np.array([r.id for r in rows])
     random = np.random.default_rng(11)
     lists = max(1, min(max_lists, len(sample) // 4, math.isqrt(vectors.count())))
-    centres = sample[random.choice(len(sample), lists, replace=False)]
+    # Different ones, so that copies of a vector all come to the same list.
+    centres = np.unique(sample[random.choice(len(sample), lists, replace=False)], axis=0)
     for _ in range(8):
         nearest = (sample @ centres.T).argmax(axis=1)
         sums = np.zeros_like(centres)
@@ -110,7 +111,8 @@ def nearest(
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (the cosine
     of the original vectors in double precision), ties to the smaller vec_id.
     A query's own id is no candidate.  Null, empty and zero vectors, those with
-    null or non-finite components and those of another length take no part."""
+    null or non-finite components, those of another length and those without id take no
+    part.  Rows that share an id count as one, with the best score of them."""
     index = index or fit(vectors, k, id_column=id_column, vector_column=vector_column)
     if index is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -143,8 +145,9 @@ def nearest(
             for query, target, turned, bound in zip(asked.id, targets, targets @ index.rotation, asked.bound):
                 near = scan(turned, columns, bound)
                 near = near[ids[near] != query]
-                scores = units[near] @ target
-                best = np.lexsort((ids[near], -scores))[:k]
+                scores = cosines(units[near], target)
+                best = np.lexsort((ids[near], -scores))
+                best = best[np.sort(np.unique(ids[near][best], return_index=True)[1])[:k]]
                 hits.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": scores[best]}))
         return pd.concat(hits) if hits else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
@@ -153,21 +156,22 @@ def nearest(
         for batch in batches:
             batch = batch[[index.fits(v) for v in batch.vector]]
             if len(batch):
-                near = unit_rows(batch.vector) @ index.sample.T
+                rows = unit_rows(batch.vector)
+                near = rows @ index.sample.T
                 near[batch.id.to_numpy()[:, None] == index.sample_ids] = -2
                 best = np.argsort(-near, axis=1, kind="stable")[:, :k]
-                scores = np.take_along_axis(near, best, axis=1)
+                scores = np.where(np.take_along_axis(near, best, axis=1) > -2, cosines(index.sample[best], rows[:, None]), -2)
                 hits = pd.DataFrame({"query_id": np.repeat(batch.id.to_numpy(), best.shape[1]), "vec_id": index.sample_ids[best].ravel(), "score": scores.ravel()})
                 yield hits[hits.score > -2]
 
     columns = [F.col(id_column).alias("id"), F.col(vector_column).alias("vector")]
     kinds = {"id": "long", "vector": vectors.schema[vector_column].dataType.simpleString()}
     schema = ", ".join(f"{n} {t}" for n, t in kinds.items())
-    rows = vectors.select(columns).where("vector is not null").mapInPandas(listed, schema + ", list int")
+    rows = vectors.select(columns).where("vector is not null and id is not null").mapInPandas(listed, schema + ", list int")
     # One row per list, at most ``max_lists``.
     sizes = F.broadcast(rows.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")))
     rows = rows.join(sizes, "list").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).drop("parts")
-    asked = queries.select(columns).where("vector is not null")
+    asked = queries.select(columns).where("vector is not null and id is not null")
     probes = asked.mapInPandas(probing, schema + ", bound double, list int").join(sizes, "list")
     probes = probes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
     # Most queries may probe the same list, so they are dealt into blocks, and every part meets each block.

@@ -18,3 +18,11 @@ def unit_rows(vectors) -> np.ndarray:
     rows = np.stack([np.asarray(v, np.float64) for v in vectors])
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def cosines(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Products of unit vectors along the last axis.
+
+    Each is added up by itself, so equal vectors have equal results wherever they
+    stand; a matrix product rounds by position."""
+    return np.ascontiguousarray(rows * others).sum(axis=-1)
