@@ -9,6 +9,7 @@ less the sum of squares, so a text is scored in time linear in its features.
 
 from __future__ import annotations
 
+import math
 import string
 import zlib
 from collections.abc import Iterator, Sequence
@@ -49,17 +50,27 @@ def structure(text: str, words: list[str], distinct: int) -> dict[str, float]:
     }
 
 
+def _level(value: str) -> str:
+    """A number's level, four to each doubling; other values as they are."""
+    try:
+        number = float(value)
+        return f"level {math.copysign(1, number) * int(4 * math.log2(1 + abs(number)))}"
+    except (ValueError, OverflowError):
+        return value
+
+
 def features(text: str | None, metadata: Sequence) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers and values of one document.
 
     Distinct words share a fixed total weight; each statistic fills one of
-    16 levels; each metadata value is a feature of its own."""
+    16 levels.  So does metadata that is a number, by its logarithm; any other value is
+    a feature of its own."""
     text = text or ""
     words = text.split()
     distinct = set(words)
     numbers = [zlib.crc32(w.encode()) % FEATURES for w in distinct]
     fixed = [_place(f"{name} {int(16 * value)}") for name, value in structure(text, words, len(distinct)).items()]
-    fixed += [_place(f"metadata {i} {value}") for i, value in enumerate(metadata) if value is not None and value == value]
+    fixed += [_place(f"metadata {i} {_level(value)}") for i, value in enumerate(metadata) if value is not None]
     values = np.ones(len(numbers) + len(fixed))
     values[: len(numbers)] = 1 / np.sqrt(max(1, len(numbers)))
     return np.array(numbers + fixed, np.int64), values
@@ -91,7 +102,7 @@ def fit(
     """Train on at most ``sample`` labelled documents, by gradient steps.
 
     ``labels`` holds an id and a label per row; labels other than 0 and 1 are
-    left out, as are ids with both.  The sample is chosen by a hash of the id.
+    left out, as are ids with both.  Of documents that share an id, one is taken.  The sample is chosen by a hash of the id.
     Workers turn its texts into features; only those reach the driver.  Without
     any example every score is 0.5."""
 
@@ -112,7 +123,9 @@ def fit(
     rows = sorted(
         docs.select(F.col(id_column).alias("labelled"), F.col(text_column).alias("text"), _metadata(metadata_columns).alias("metadata"))
         .join(F.broadcast(chosen), "labelled")
-        .select("labelled", "label", vectorized("text", "metadata").alias("x"))
+        .groupBy("labelled", "label")
+        .agg(F.min_by(F.struct("text", "metadata"), F.xxhash64("text", "metadata")).alias("doc"))
+        .select("labelled", "label", vectorized("doc.text", "doc.metadata").alias("x"))
         .collect(),
         key=lambda row: row.labelled,
     )
