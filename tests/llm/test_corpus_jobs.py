@@ -70,6 +70,31 @@ def test_packing_loses_no_token(spark):
         total = sum(n for _, n in held)
         assert total <= 512 and total & (total - 1) == 0
         assert [o for o, _ in held] == np.cumsum([0, *(n for _, n in held)])[:-1].tolist()
+    assert packing.pack(documents(spark, texts).limit(0), path).count() == 0
+
+
+def test_most_documents_stay_whole():
+    lengths = [random.Random(i).choice([3, 40, 300, 900, 1500, 2500, 4096, 9000]) for i in range(3000)]
+    bins, pieces = packing.HarmonicBins(4096, 0), []
+    for doc, length in enumerate(lengths):
+        pieces += bins.add(doc, bytes(4 * length))
+    pieces += bins.rest()
+    sizes, parts = {}, {}
+    for doc, _, length, ids, _, sequence, _ in pieces:
+        assert len(ids) == 4 * length > 0
+        sizes[sequence] = sizes.get(sequence, 0) + length
+        parts[doc] = parts.get(doc, 0) + 1
+    assert sum(sizes.values()) == sum(lengths) and sum(n < 4096 for n in sizes.values()) <= 12
+    # A sequence cuts at most one document.
+    assert sum(parts.values()) <= len(lengths) + len(sizes)
+    assert np.mean([parts[i] == 1 for i, n in enumerate(lengths) if n <= 4096]) > 0.6
+
+
+def test_waiting_bins_are_bounded_without_short_documents():
+    bins = packing.HarmonicBins(4096, 0)
+    for doc in range(500):
+        list(bins.add(doc, bytes(4 * 2100)))
+        assert len(bins.waiting) <= packing.MOST_WAITING and bins.filler_tokens < 4096
 
 
 def test_pieces_are_the_best_split_and_round_trip(spark):
@@ -150,6 +175,15 @@ def test_language_of_unseen_text(spark):
     assert (got[0].lang_pred, got[1].lang_pred) == ("a", "b") and got[0].accepted
     assert [got[i].lang_pred for i in (2, 3, 4, 7)] == ["und"] * 4 and not got[2].accepted
     assert {r.lang_pred for r in language.identify(documents(spark, texts), {}).collect()} == {"und"}
+    signs = language.identify(documents(spark, ["½", "²①", "Ⅷ", "ª"]), learned).orderBy("doc_id").collect()
+    assert [r.lang_pred == "und" for r in signs] == [True, True, True, False]
+
+
+def test_language_examples_are_different_texts_of_any_length(spark):
+    rows = [("same words", "a")] * 50 + [("other words", "a"), ("long " * 100, "b"), (None, "b")]
+    learned = language.learn_dictionaries(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=2, longest_example=20)
+    assert {lang: sorted(text.decode().split("\n")) for lang, text in learned.items()} == {"a": ["other words", "same words"], "b": ["long " * 4]}
+    assert language.learn_dictionaries(spark.createDataFrame([], "text string, lang string")) == {}
 
 
 def test_quality_of_held_out_texts(spark):
@@ -159,6 +193,9 @@ def test_quality_of_held_out_texts(spark):
     model = quality.fit(docs, labels)
     got = {r.doc_id: r.score for r in quality.score(docs, model).collect()}
     assert all((got[i] >= 0.5) == bool(i % 2) for i in range(80, 120)) and all(0 <= s <= 1 for s in got.values())
+    repeated = docs.union(docs.where("doc_id = 1")).union(docs.where("doc_id = 1"))
+    assert np.array_equal(quality.fit(repeated, labels).weights, model.weights)
+    assert quality.features("x", ["1000", "nan", "inf", "web"])[0].tolist() == quality.features("x", ["1001", "nan", "inf", "web"])[0].tolist()
     numbers, values = quality.features(texts[1], [])
     v = model.vectors[numbers] * values[:, None]
     pairs = sum(float(v[i] @ v[j]) for i in range(len(v)) for j in range(i))
@@ -223,6 +260,26 @@ def test_vector_links_match_all_pairs(spark):
     assert all(got[r[0]].n_links == 0 and got[r[0]].kept for r in rows if r[0] >= 1000)
 
 
+def test_vector_links_of_repeated_rows_and_ids(spark):
+    a, b, far = [1.0, 0.0, 0.1], [1.0, 0.01, 0.1], [0.0, 1.0, 0.0]
+    rows = [(1, a, 0), (1, a, 0), (2, b, 0), (3, far, 0), (3, b, 1), (4, b, 1), (None, a, 0)]
+    got = vector_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id) for r in got) == [(0, 0, None), (1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3), (3, 1, 3), (4, 1, 3)]
+    assert vector_dedup.near_duplicates(vectors(spark)[1].limit(0)).count() == 0
+
+
+def test_neighbours_break_ties_by_id(spark):
+    rng = np.random.default_rng(3)
+    base = rng.standard_normal((7, 48))
+    rows = [(i, base[i % 7].tolist()) for i in range(700)] + [(7, base[0].tolist())] * 9 + [(None, base[0].tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, table.where("vec_id % 50 = 0"), k=5).orderBy("query_id", "rank").collect()
+    found = {}
+    for row in got:
+        found.setdefault(row.query_id, []).append(row.vec_id)
+    assert found == {q: [i for i in range(q % 7, 700, 7) if i != q][:5] for q in range(0, 700, 50)}
+
+
 def test_neighbours_reach_the_recall(spark):
     rows, table = vectors(spark)
     usable = {r[0]: np.array(r[1]) / np.linalg.norm(r[1]) for r in rows if r[0] < 1000 or r[0] == 2000}
