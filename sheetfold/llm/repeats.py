@@ -4,8 +4,8 @@ A text is read as a sequence of words, without case and punctuation.  Of its
 runs of ``min_words - SLACK`` words, those with the smallest hash among
 their neighbours are its anchors.  Two texts that share ``min_words`` words in
 a row share an anchor there, wherever their marks and line ends stand.
-Whole lines and paragraphs have a hash too, however short.  All hashes
-are grouped over all documents, and the document with the smallest id keeps
+Whole lines and paragraphs of at least ``min_line_words`` have a hash too: shorter ones
+are headings and stock phrases, which a text of its own may share.  All hashes are grouped over all documents, and the document with the smallest id keeps
 its copy.
 """
 
@@ -98,24 +98,27 @@ def anchors(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     return places, rolled[places].view(np.int64)
 
 
-def blocks(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First words, words after the last, and hashes of all lines and of all
-    paragraphs, which empty lines part.  Where a paragraph's lines end makes no difference."""
+def blocks(words: Words, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words, words after the last, and hashes of the lines and of the
+    paragraphs, which empty lines part, with at least so many words.  Where a paragraph's lines end makes no difference."""
     steps = np.diff(words.lines, prepend=-2)
     firsts = [np.flatnonzero(steps >= least) for least in (1, 2)]
     starts = np.concatenate(firsts)
     stops = np.concatenate([np.append(f[1:], len(steps)) for f in firsts]) if len(steps) else starts
+    sizes = np.append(0.0, np.cumsum(words.counts))
+    long_enough = sizes[stops] - sizes[starts] >= least_words
+    starts, stops = starts[long_enough], stops[long_enough]
     # Inverted, so that a line is never taken for an anchor.
     return starts, stops, (~span_hashes(words.hashes, starts, stops)).view(np.int64)
 
 
-def text_digests(text: str | None, min_words: int) -> np.ndarray:
+def text_digests(text: str | None, min_words: int, min_line_words: int) -> np.ndarray:
     """Hashes of the distinct anchors, lines and paragraphs of a text."""
     words = words_of(text or "")
-    return np.unique(np.concatenate([anchors(words, min_words)[1], blocks(words)[2]]))
+    return np.unique(np.concatenate([anchors(words, min_words)[1], blocks(words, min_line_words)[2]]))
 
 
-def repeated_spans(text: str, repeated: set[int], min_words: int) -> list[tuple[int, int]]:
+def repeated_spans(text: str, repeated: set[int], min_words: int, min_line_words: int) -> list[tuple[int, int]]:
     """Start and length of each passage whose anchors, lines or paragraphs are
     in ``repeated`` or stood earlier in the same text."""
     words, size = words_of(text), max(1, min_words - SLACK)
@@ -128,7 +131,7 @@ def repeated_spans(text: str, repeated: set[int], min_words: int) -> list[tuple[
             last[digest] = place
     for start, stop in _runs(gone):
         gone[start:stop] = words.counts[start:stop].sum() >= size
-    for start, stop, digest in zip(*(a.tolist() for a in blocks(words))):
+    for start, stop, digest in zip(*(a.tolist() for a in blocks(words, min_line_words))):
         # A paragraph of one line is the same copy as that line.
         if digest in repeated or last.setdefault(digest, start) != start:
             gone[start:stop] = True
@@ -155,9 +158,9 @@ def _span(text: str, words: Words, first: int, stop: int) -> tuple[int, int]:
     return start, end - start
 
 
-def without_repeats(text: str | None, repeated: list[int] | None, min_words: int) -> tuple:
+def without_repeats(text: str | None, repeated: list[int] | None, min_words: int, min_line_words: int) -> tuple:
     """What is kept of a text, and the spans taken out."""
-    spans = repeated_spans(text, set(repeated or ()), min_words) if text else []
+    spans = repeated_spans(text, set(repeated or ()), min_words, min_line_words) if text else []
     kept, at = [], 0
     for start, length in spans:
         kept.append(text[at:start])
@@ -166,28 +169,29 @@ def without_repeats(text: str | None, repeated: list[int] | None, min_words: int
 
 
 def remove_repeats(
-    docs: DataFrame, min_words: int = 25, id_column: str = "doc_id", text_column: str = "text", carried: tuple[str, ...] = ()
+    docs: DataFrame, min_words: int = 25, min_line_words: int = 15,
+    id_column: str = "doc_id", text_column: str = "text", carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Documents without the passages that a document of smaller id has too:
-    lines and paragraphs of any length, and ``min_words`` words in a row within them.
+    lines and paragraphs of at least ``min_line_words`` words, and ``min_words`` words in a row within them.
 
     Returns ``doc_id``, ``text`` (what is kept) and ``removed``, the spans taken
     out as ``start`` and ``length`` in characters of the original text, then the
     ``carried`` columns of the row.  One
     row per input row; a null text stays null, with no spans.  A passage that
     stands twice in one text is kept once.  Rows that share an id count as one document, so
-    they never remove each other's text.
+    they never remove each other's text.  Rows without id never lose text to others.
 
     An anchor common to any number of documents is one group of an aggregation,
     and the join back to its documents can be split by adaptive execution."""
 
     @F.arrow_udf("array<long>")
     def digests(texts: pa.Array) -> pa.Array:
-        return pa.array((text_digests(t.as_py(), min_words) for t in texts), pa.list_(pa.int64()), size=len(texts))
+        return pa.array((text_digests(t.as_py(), min_words, min_line_words) for t in texts), pa.list_(pa.int64()), size=len(texts))
 
     @F.arrow_udf("text string, removed array<struct<start:long,length:long>>")
     def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
-        return pa.array((without_repeats(t.as_py(), r.as_py(), min_words) for t, r in zip(texts, repeated)), CUT, size=len(texts))
+        return pa.array((without_repeats(t.as_py(), r.as_py(), min_words, min_line_words) for t, r in zip(texts, repeated)), CUT, size=len(texts))
 
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.struct(F.lit(0).alias("_"), *carried).alias("others"))
     marked = docs.select("doc_id", F.explode(digests("text")).alias("digest"))

@@ -144,7 +144,7 @@ def test_repeats_without_marks_spaces_or_long_clauses(spark):
         assert len(repeats.words_of(got[i]).starts) <= 4 + 2 * repeats.SLACK
 
 
-def test_repeated_lines_and_paragraphs_go_at_any_length(spark):
+def test_repeated_lines_and_paragraphs_go_at_the_length_asked_for(spark):
     texts = [
         "Stone.\nRiver at night\nA first ending",
         "Amber\nriver at night!\n\nStone\nAn ending of river at night",
@@ -152,10 +152,19 @@ def test_repeated_lines_and_paragraphs_go_at_any_length(spark):
         "Quiet\n\nCopper bells rang\nover the garden\n\nQuiet\nOcean",
         "stone\n\nmaple",
     ]
-    got = [r.text for r in repeats.remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert all(not r.removed for r in repeats.remove_repeats(documents(spark, texts)).collect())
+    got = [r.text for r in repeats.remove_repeats(documents(spark, texts), min_line_words=1).orderBy("doc_id").collect()]
     assert got == [texts[0], "Amber\nAn ending of river at night", texts[2], "Quiet\n\nOcean", ""]
 
 
+def test_repeated_line_goes_but_a_heading_stays(spark):
+    line = prose(7, words=18)
+    texts = [f"Amber harbor\n{line}\nfirst", f"Amber harbor\n{line.upper()}\nsecond"]
+    docs = documents(spark, texts)
+    assert [r.text for r in repeats.remove_repeats(docs).orderBy("doc_id").collect()] == [texts[0], "Amber harbor\nsecond"]
+    assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
 def test_pipeline_keeps_rows_without_id_and_repeated_rows_once(spark):
     rows = [(1, prose(1), "a", 5), (1, prose(1), "a", 5), (1, prose(2), "b", 5), (None, prose(3), "c", 5), (None, prose(1), "d", 5), (2, prose(2), None, 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long")
