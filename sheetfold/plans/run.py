@@ -431,6 +431,8 @@ class ConsolidationRun:
             .where(F.col("col_idx").isNull())
             .select("file_id", "file_key", "sheet_idx", "sheet", "field")
         )
+        # Only a missing measure makes a request; its reply may then name the keyword column too.
+        unresolved = unresolved.join(unresolved.where(F.col("field").isin(*KEYWORD_MEASURES)).select(*SHEET), SHEET, "left_semi")
         latest = review.latest_replies(self.replies, "columns", ["file_id", "sheet"])
         ok = F.col("ok")
         entries = (
@@ -592,9 +594,14 @@ class ConsolidationRun:
 
     @cached_property
     def _weak_rule(self) -> Column:
-        """Keyword rows whose rule category needs a reviewer."""
+        """Rows whose rule category needs a reviewer."""
         return (F.col("rule.category") == OTHER) | (F.col("rule.confidence") < 0.7)
 
+    @cached_property
+    def _weak_product(self) -> Column:
+        """Product records whose rule category needs a reviewer."""
+        return self._weak_rule | (F.col("fine_category") == layout.UNKNOWN_FINE_CATEGORY)
+
     @cached_property
     def jd_categorised(self) -> DataFrame:
         """Parsed keyword rows with their final category and confidence.
@@ -940,8 +947,9 @@ class ConsolidationRun:
                 "title",
                 "left",
             )
-            category = F.coalesce(F.col("_cat"), category)
-            confidence = F.coalesce(F.col("_conf"), confidence)
+            weak = self._weak_product
+            category = F.when(weak, F.coalesce("_cat", category)).otherwise(category)
+            confidence = F.when(weak, F.coalesce("_conf", confidence)).otherwise(confidence)
         return self._keep(
             recs.select(
                 "*",
@@ -1331,11 +1339,7 @@ class ConsolidationRun:
             .distinct()
         )
         dy = (
-            self.dy_records_rules.where(
-                (F.col("rule.category") == OTHER)
-                | (F.col("rule.confidence") < 0.7)
-                | (F.col("fine_category") == layout.UNKNOWN_FINE_CATEGORY)
-            )
+            self.dy_records_rules.where(self._weak_product)
             .select(
                 F.lit("category").alias("task"),
                 F.lit("douyin").alias("platform"),
