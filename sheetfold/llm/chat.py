@@ -10,7 +10,8 @@ in a way that can be undone.  All of it runs as DataFrame functions.
 from __future__ import annotations
 
 import hashlib
-from itertools import combinations
+from collections.abc import Iterator, Sequence
+from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,9 @@ LAYOUTS = [
     {"system": "system", "question": "user", "answer": "assistant"},
 ]
 OPTIONAL = ("system", "input")
+# Fields that may be filled beside a list of turns, each with its role.  They
+# come first, unless the list holds the same turn.
+BESIDE_LISTS = {"system": "system", "prompt": "user"}
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 
@@ -77,15 +81,26 @@ def _listed_turns(role_path: str, text_path: str) -> Column:
     return F.transform(column, turn)
 
 
+def _with_turns_beside(turns: Column, fields: Sequence[str]) -> Column:
+    """Turns of a list behind those of the given fields that it lacks."""
+    beside = F.array(*(F.struct(F.lit(BESIDE_LISTS[f]).alias("role"), F.col(f).alias("text")) for f in fields)).cast(TURNS)
+    listed = turns.cast(TURNS)
+    return F.concat(F.filter(beside, lambda t: ~F.array_contains(listed, t)), listed)
+
+
+def _subsets(names: Sequence[str]) -> Iterator[tuple[str, ...]]:
+    return chain.from_iterable(combinations(names, n) for n in range(len(names) + 1))
+
+
 def _mappings() -> dict[str, tuple[set[str], Column]]:
     """Fingerprint of every layout: its paths and its turns."""
     found = {}
     for layout in LAYOUTS:
         if isinstance(layout, tuple):
-            found[fingerprint(layout)] = set(layout), _listed_turns(*layout)
+            for beside in _subsets(tuple(BESIDE_LISTS)):
+                found[fingerprint([*layout, *beside])] = {*layout, *beside}, _with_turns_beside(_listed_turns(*layout), beside)
             continue
-        optional = [p for p in layout if p in OPTIONAL]
-        for missing in (c for n in range(len(optional) + 1) for c in combinations(optional, n)):
+        for missing in _subsets([p for p in layout if p in OPTIONAL]):
             paths = [p for p in layout if p not in missing]
             asked = [F.col(p) for p in paths if layout[p] == "user"]
             parts = {"system": F.col("system"), "user": F.concat_ws("\n", *asked), "assistant": F.col(paths[-1])}

@@ -246,6 +246,23 @@ def test_chats_of_every_layout_read_back(spark):
     }
 
 
+def test_fields_beside_a_list_of_turns_keep_every_turn(spark):
+    said = [("user", "hi"), ("assistant", "yes")]
+    rows = [
+        (1, said, "be kind", None, None),
+        (2, said, None, "hi", None),  # the prompt repeats the first turn
+        (3, said[1:], "be kind", "hi", None),
+        (4, [("system", "be kind"), *said], "be kind", "hi", None),
+        (5, None, "be kind", "hi", "yes"),
+        (6, None, "be kind", None, None),
+    ]
+    record = "conv_id long, messages array<struct<role:string,content:string>>, system string, prompt string, response string"
+    chats = chat.format_chats(spark.createDataFrame(rows, record))
+    got = {r.conv_id: r.turns and [tuple(t) for t in r.turns] for r in chats.select("conv_id", chat.read_turns(F.col("formatted")).alias("turns")).collect()}
+    kind = [("system", "be kind")]
+    assert got == {1: kind + said, 2: said, 3: kind + said, 4: kind + said, 5: kind + said, 6: None}
+
+
 def vectors(spark):
     rng = np.random.default_rng(5)
     base = rng.standard_normal((60, 16))
