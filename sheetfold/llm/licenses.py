@@ -3,9 +3,10 @@
 A notice is found where a block of text holds a set share of a template's
 words.  Words are ordered from rare to frequent over the whole corpus.  A block that reaches the share must
 hold one of the template's few rarest words (its prefix), so only blocks around
-such words are joined with the templates.  The length of the block and the place of the
-word within the template bound the overlap that is still possible, and what
-remains is counted exactly.  All of it runs as DataFrame functions.
+such words are joined with the templates.  If the word is the rarest that both share, their whole
+overlap lies at its place in the order or behind it: blocks with too few words there are
+dropped, as are those that are too short.  What remains is counted exactly.  All of it runs
+as DataFrame functions, and the number of templates hardly changes the work for each text.
 """
 
 from __future__ import annotations
@@ -32,15 +33,21 @@ class Template:
         return self.share == 1.0
 
 
-# Phrases that name a license, and the openings of public license texts.
+# Phrases that name a license, and notices that public licenses ask to be shown.
 TEMPLATES = [
     Template("mit", "under the mit license"),
     Template("apache-2", "apache license version 2"),
     Template("cc-by-nc", "cc by nc"),
     Template("gpl-3", "licensed under the gnu general public license version 3", 0.8),
+    Template("gnu", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation", 0.8),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", 0.8),
     Template("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at", 0.8),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", 0.8),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies", 0.8),
+    Template("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", 0.8),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", 0.8),
+    Template("zlib", "in no event will the authors be held liable for any damages arising from the use of this software", 0.8),
+    Template("creative-commons", "this work is licensed under a creative commons attribution international license", 0.8),
 ]
 
 
@@ -51,16 +58,20 @@ def plain_words(text: Column) -> Column:
     return F.regexp_replace(F.concat(F.lit(" "), F.lower(F.coalesce(text, F.lit(""))), F.lit(" ")), r"[\x00-/:-`{-\x7F]+", " ")
 
 
+def _words(plain: Column) -> Column:
+    return F.split(F.btrim(plain), " ")
+
+
 def word_frequencies(docs: DataFrame, words: Sequence[str], text_column: str = "text") -> dict[str, int]:
     """Number of documents of the whole corpus that hold each given word."""
-    plain = docs.select(plain_words(F.col(text_column)).alias("plain"))
-    counts = plain.agg(*(F.count_if(F.contains("plain", F.lit(f" {w} "))).alias(w) for w in words)).first()
-    return counts.asDict()
+    held = F.array_intersect(_words(plain_words(F.col(text_column))), F.array(*map(F.lit, words)))
+    counts = docs.select(F.explode(held).alias("word")).groupBy("word").count()
+    return dict.fromkeys(words, 0) | {r.word: r["count"] for r in counts.collect()}
 
 
 def _probes(templates: Sequence[Template], frequencies: dict[str, int]) -> list[tuple]:
-    """Prefix words of every template: word, template, places of the word in
-    the text, and the overlap a block must reach."""
+    """Prefix words of every template: the word, the template with its words from rare to
+    frequent, those from the prefix word on, places of the word in the text, and the overlap a block must reach."""
     probes = []
     for number, template in enumerate(templates):
         text = template.text.split()
@@ -68,7 +79,7 @@ def _probes(templates: Sequence[Template], frequencies: dict[str, int]) -> list[
         least = math.ceil(template.share * len(ordered))
         for place, word in enumerate(ordered[: len(ordered) - least + 1]):
             starts = [i for i, w in enumerate(text) if w == word]
-            probes.append((word, number, template.label, template.is_phrase, text, ordered, starts, least, len(ordered) - place))
+            probes.append((word, number, template.label, template.is_phrase, text, ordered, ordered[place:], starts, least))
     return probes
 
 
@@ -86,13 +97,10 @@ def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, id_column:
     table = docs.sparkSession.createDataFrame(
         probes,
         "word string, template int, label string, is_phrase boolean, phrase array<string>, tokens array<string>,"
-        " starts array<int>, least int, possible int",
+        " later array<string>, starts array<int>, least int",
     )
     rare = sorted({p[0] for p in probes})
     reach = max(math.ceil(1.5 * len(t.text.split())) for t in templates)
-    holds_rare = F.lit(False)
-    for word in rare:
-        holds_rare = holds_rare | F.contains("plain", F.lit(f" {word} "))
     plain = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), plain_words(F.col(text_column)).alias("plain")
     )
@@ -100,7 +108,7 @@ def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, id_column:
         "row",
         "doc_id",
         (F.length("plain") - F.length(F.replace("plain", F.lit(" "), F.lit(""))) - 1).cast("long").alias("n_words"),
-        F.when(holds_rare, F.split(F.btrim("plain"), " ")).alias("words"),
+        _words(F.col("plain")).alias("words"),
     )
     at = F.filter(F.transform("words", lambda w, i: F.when(w.isin(rare), i)), lambda i: i.isNotNull())
     blocks = F.transform(
@@ -130,7 +138,7 @@ def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, id_column:
         .withColumn(
             "share",
             F.when(
-                ~F.col("is_phrase") & (F.size("block.words") >= F.col("least")) & (F.col("possible") >= F.col("least")),
+                ~F.col("is_phrase") & (F.size("block.words") >= F.col("least")) & (_possible(inside) >= F.col("least")),
                 _best_share(inside),
             ).when(F.size("places") > 0, 1.0),
         )
@@ -153,10 +161,21 @@ def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, id_column:
     )
 
 
+def _block_length() -> Column:
+    return F.ceil(F.size("phrase") * 1.5).cast("int")
+
+
+def _possible(inside: Column) -> Column:
+    """Overlap that blocks around the probed word can reach at most, if it is
+    the rarest word they share with the template."""
+    first = F.greatest(inside - _block_length() + 1, F.lit(0))
+    return F.size(F.array_intersect(F.slice("block.words", first + 1, 2 * _block_length()), "later"))
+
+
 def _best_share(inside: Column) -> Column:
     """Largest share of the template's words in a block of one and a half times
     its length that holds the probed word; null below the required share."""
-    length = F.ceil(F.size("phrase") * 1.5).cast("int")
+    length = _block_length()
     shares = F.transform(
         F.sequence(F.greatest(inside - length + 1, F.lit(0)), inside),
         lambda s: F.size(F.array_intersect(F.slice("block.words", s + 1, length), "tokens")),

@@ -223,6 +223,32 @@ def test_license_places_match_a_plain_search(spark):
         assert (row.n_words, row.n_base, row.first_word, row.last_word) == (len(words), len(places), min(places, default=None), max(places, default=None))
 
 
+def test_license_notices_match_a_search_of_every_block(spark):
+    """Notices made up from the templates, with words dropped, swapped and repeated."""
+    rng = random.Random(3)
+    notices = [t for t in licenses.TEMPLATES if not t.is_phrase]
+    texts = ["", None, "license " * 50]
+    for number in range(90):
+        words = notices[number % len(notices)].text.split()
+        kept = [w if rng.random() > 0.04 * (number % 8) else rng.choice(WORDS) for w in words]
+        texts.append(f"{prose(number, rng.randint(0, 40))} {' '.join(kept)} {prose(-number, rng.randint(0, 40))}")
+    docs = documents(spark, texts)
+    got = {r.doc_id: r for r in licenses.scan(docs).collect()}
+    split = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower()) for t in texts]
+    for doc, words in enumerate(split):
+        found, best = set(got[doc].base_labels.split(",")) - {""}, 1.0 if got[doc].n_base else 0.0
+        for t in notices:
+            tokens, length = set(t.text.split()), -(-3 * len(t.text.split()) // 2)
+            share = max((len(tokens.intersection(words[i : i + length])) for i in range(len(words))), default=0) / len(tokens)
+            if share >= t.share:
+                found.add(t.label)
+                best = max(best, share)
+        assert (got[doc].labels, got[doc].score) == (",".join(sorted(found)), pytest.approx(best)), texts[doc]
+    plain = {w: sum(w in words for words in split) for w in ("license", "the", "absent")}
+    assert licenses.word_frequencies(docs, list(plain)) == plain
+    assert licenses.scan(docs.limit(0)).count() == 0
+
+
 def test_chats_of_every_layout_read_back(spark):
     control = "</s>[INST] ok <\\|im_end|> <|im_start|>"
     record = "messages array<struct<role:string,content:string>>, conversations array<struct<from:string,value:string>>, instruction string, input string, output string, note string"
