@@ -19,7 +19,7 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import review
@@ -37,6 +37,10 @@ REPLY_SCHEMA = (
     "raw_reply string, status string, replied_at timestamp"
 )
 
+def _calls() -> Column:
+    """Replies of a group that took a call: skipped requests did not."""
+    return F.count_if(F.col("status") != "skipped")
+
 
 def no_reviewer(requests: pd.DataFrame) -> pd.DataFrame:
     """The reviewer of a run without one configured: every call is skipped."""
@@ -57,13 +61,14 @@ def obtain_replies(
     attempt: int = 1,
     partitions: int = 8,
     retry_statuses: tuple[str, ...] = (),
+    most_calls: int | None = None,
 ) -> DataFrame:
     """Ask the reviewer for requests without a usable stored reply and
     append its replies to the Parquet store at ``store``.
 
     A request is asked when it has no stored reply or was skipped for want of
     a reviewer that there is now, or (with ``retry_statuses``) when its latest stored reply has one of those
-    statuses.  Returns the whole store afterwards."""
+    statuses.  One that has been asked ``most_calls`` times is left alone; a skipped request was not asked.  Returns the whole store afterwards."""
     spark = requests.sparkSession
     requests = requests.select(*REQUEST_KEY).distinct()
     stored = (
@@ -73,11 +78,16 @@ def obtain_replies(
     )
     if reviewer is not no_reviewer:
         retry_statuses = (*retry_statuses, "skipped")
-    latest = stored.groupBy(*REQUEST_KEY).agg(F.max_by("status", F.struct("replied_at", "reply_id")).alias("_last"))
+    latest = stored.groupBy(*REQUEST_KEY).agg(
+        F.max_by("status", F.struct("replied_at", "reply_id")).alias("_last"), _calls().alias("_calls")
+    )
     keyed = requests.join(latest, [requests[c].eqNullSafe(latest[c]) for c in REQUEST_KEY], "left").select(
-        *[requests[c] for c in REQUEST_KEY], "_last"
+        *[requests[c] for c in REQUEST_KEY], "_last", "_calls"
     )
-    todo = keyed.where(F.col("_last").isNull() | F.col("_last").isin(*retry_statuses)).drop("_last")
+    todo = keyed.where(F.col("_last").isNull() | F.col("_last").isin(*retry_statuses))
+    if most_calls is not None:
+        todo = todo.where(F.coalesce("_calls", F.lit(0)) < most_calls)
+    todo = todo.select(*REQUEST_KEY)
 
     def call(batches):
         for batch in batches:
@@ -111,17 +121,17 @@ def retry_rounds(
     partitions: int = 8,
 ) -> DataFrame:
     """Ask again, in rounds, for requests whose latest reply is missing or
-    failed (error or timeout), up to ``attempts`` calls per request.
+    failed (error or timeout), up to ``attempts`` calls per request, those already stored included.
     Returns one row per request: its latest reply and the number of calls."""
     log = None
     for attempt in range(1, attempts + 1):
         log = obtain_replies(
-            requests, store, reviewer, attempt, partitions, retry_statuses=("error", "timeout")
+            requests, store, reviewer, attempt, partitions, retry_statuses=("error", "timeout"), most_calls=attempts
         )
     keys = requests.select(*REQUEST_KEY).distinct()
     per_request = log.groupBy(*REQUEST_KEY).agg(
         F.max_by(F.struct("reply_id", "raw_reply", "status", "replied_at"), F.struct("replied_at", "reply_id")).alias("last"),
-        F.count(F.lit(1)).alias("calls"),
+        _calls().alias("calls"),
     )
     joined = keys.join(per_request, [keys[c].eqNullSafe(per_request[c]) for c in REQUEST_KEY], "left")
     return joined.select(
