@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from sheetfold.functions.measures import outcome, read_measures
 from sheetfold.functions.numbers import with_parsed
 
 CASES = [
@@ -95,3 +96,23 @@ def test_plan_size_does_not_grow_with_measures(spark):
     one_len = len(one._jdf.queryExecution().optimizedPlan().toString())
     many_len = len(many._jdf.queryExecution().optimizedPlan().toString())
     assert many_len < 3 * one_len
+
+
+def test_cells_of_a_batch_are_read_at_once_by_the_same_rules(spark, parsed):
+    more = ["5--6", "+-5", "-5-6", "1~2~3", "<5以上", "<-5", "5千以上", "0.00015~1", "9" * 26, "1" + "0" * 26, "0.1234567890126", "-2.5", "½", " 5　"]
+    kinds = ["count", "amount", "rate"]
+    texts = spark.createDataFrame([(raw,) for raw, *_ in CASES] + [(raw,) for raw in more], "raw string").coalesce(1)
+    read = texts.select("raw", read_measures(F.array(F.lit("9"), "raw"), F.array(F.lit(1), F.lit(1), F.lit(1)), kinds).alias("m"))
+    assert "lambdafunction" not in read._jdf.queryExecution().optimizedPlan().toString()
+    found = {r["raw"]: r for r in read.select("raw", *[outcome(F.get("m", F.lit(i))).alias(k) for i, k in enumerate(kinds)]).collect()}
+    for row in with_parsed(texts, [(k, F.col("raw"), k) for k in kinds]).collect():
+        for kind in kinds:
+            assert found[row["raw"]][kind] == tuple(row[kind][x] for x in ("value", "status", "reason")), (row["raw"], kind)
+
+
+def test_missing_columns_and_cells_are_empty(spark):
+    rows = spark.createDataFrame([(1, ["7", None], [0, 1, 2]), (2, ["8"], None), (3, ["x", "9"], [1, None, 0])], "i int, cells array<string>, at array<int>")
+    read = rows.select("i", read_measures(F.col("cells"), F.col("at"), ["count"] * 3).alias("m")).select("i", F.transform("m", outcome).alias("m"))
+    found = {r["i"]: [(None if c["value"] is None else int(c["value"]), c["status"]) for c in r["m"]] for r in read.collect()}
+    empty = (None, "empty")
+    assert found == {1: [(7, "success"), empty, empty], 2: [empty] * 3, 3: [(9, "success"), empty, (None, "error")]}
