@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.text import display_array
 from sheetfold.operators import layout
+from sheetfold.plans.run import ConsolidationRun
 
 
 def _aliases(spark, rows):
@@ -61,3 +62,18 @@ def test_fine_category_label(spark):
         for r in shown.select("sheet", layout.fine_category(F.col("s0"), F.col("s1"), label).alias("f")).collect()
     }
     assert got == {1: "电动牙刷", 2: "牙膏", 3: "未知", 4: "漱口水", 5: "未知", 6: "日期"}
+
+
+def test_a_label_is_found_in_any_cell_of_its_row(spark):
+    rows = [(1, ["x", "统计日期"]), (2, ["ＤＡＴＥ", None]), (3, ["nan", "x"]), (4, None), (5, [None, " Date "])]
+    df = spark.createDataFrame(rows, "i int, cells array<string>")
+    found = lambda label: {r.i for r in df.where(layout.contains_label(F.col("cells"), label)).collect()}
+    assert found("日期") == {1} and found("DATE") == {2} and found("Date") == {5} and found("an") == set()
+
+
+def test_only_rows_of_product_files_are_searched_for_the_date_label(spark, small):
+    run = ConsolidationRun.open(spark, small)
+    plan = run.dy_located._jdf.queryExecution().optimizedPlan().toString()
+    run.release()
+    above, below = plan.split("Join Inner", 1)
+    assert "ArrowEvalPython" in above and "ArrowEvalPython" not in below, plan
