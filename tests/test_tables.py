@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetfold.plans import tables as T
-from sheetfold.plans.run import KEYWORD_MEASURES, PRODUCT_MEASURES
+from sheetfold.plans.run import KEYWORD_MEASURES, PRODUCT_MEASURES, ConsolidationRun
+from test_monthly_store import made_up
 
 
 def test_keyword_monthly_plus_other_equals_detail(spark, small):
@@ -122,3 +123,14 @@ def test_shuffle_joins_give_the_same_tables(spark, small):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
         shuffled.release()
+
+
+def test_a_table_reads_only_the_measures_it_asks_for(spark, small):
+    run = ConsolidationRun(made_up(spark, small))
+    try:
+        sales = run.jd_parsed.select("gmv_v.value")
+        assert sorted(int(r.value) for r in sales.collect()) == [1, 3, 20, 900]
+        read = sales._jdf.queryExecution().executedPlan().toString().split("ReadSchema: ")[1]
+        assert read.startswith("struct<measures:struct<f4:struct<value:decimal(18,4),wide:decimal(30,4)>>>")
+    finally:
+        run.release()
