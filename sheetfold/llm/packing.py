@@ -54,11 +54,19 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         for start in range(0, len(texts), TEXTS_TOGETHER):
-            together = [(t.as_py() or "").replace("\n", " ").split(" ") for t in texts[start : start + TEXTS_TOGETHER]]
-            ids = self._encode_words(set().union(*together))
-            for words in together:
+            together, distinct = texts[start : start + TEXTS_TOGETHER], set()
+            for words in self._words(together):
+                distinct.update(words)
+            ids = self._encode_words(distinct)
+            # Splitting again is cheap; all words of so many texts at once would take far more memory than the texts.
+            for words in self._words(together):
                 yield b"".join(map(ids.__getitem__, words))
 
+    @staticmethod
+    def _words(texts: pa.Array) -> Iterator[list[str]]:
+        for text in texts:
+            yield (text.as_py() or "").replace("\n", " ").split(" ")
+
     def _encode_words(self, words: set[str]) -> dict[str, bytes]:
         simple, runs, marks, whole = [], [], [], []
         for word in words:
@@ -82,7 +90,9 @@ class WordEncoder:
     def _encode_runs(self, runs: list[str]) -> dict[str, bytes]:
         """Ids of runs of letters, many at a time: each ends with a word-end token."""
         lines = [" ".join(runs[i : i + 500]) for i in range(0, len(runs), 500)]
-        ids = [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+        # Line by line: an encoding holds far more than its ids.
+        encodings = (self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
+        ids = [np.array(e.ids, "<u4") for e in encodings]
         joined = np.concatenate([np.zeros(0, "<u4"), *ids])
         ends = (4 * (np.flatnonzero(self.word_end[joined]) + 1)).tolist()
         data = joined.tobytes()
@@ -185,14 +195,15 @@ def pack(
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        # One encoder per task: Spark reuses the process for other work, which needs the memory.
+        # Spark reuses the process: give back what earlier work left unused, and keep the encoder for this task only.
+        pa.default_memory_pool().release_unused()
         encoder, end = WordEncoder(tokenizer), end_id.to_bytes(4, "little")
         bins = HarmonicBins(capacity, TaskContext.get().partitionId() << 40)
         rows: list[tuple] = []
         for batch in batches:
             for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
                 rows.extend(bins.add(doc, ids + end))
-                if len(rows) >= 4000:
+                if len(rows) >= 1000:
                     yield table(rows)
                     rows = []
         yield table([*rows, *bins.rest()])

@@ -5,8 +5,10 @@ All texts, chats and vectors are made up for the tests."""
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +55,16 @@ def test_simhash_groups_copies_and_odd_texts(spark):
     assert simhash.near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_word_encoder_holds_no_word_list_of_all_texts():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = pa.array(["river stone, amber quiet. " * 100] * packing.TEXTS_TOGETHER)
+    tracemalloc.start()
+    count = sum(1 for _ in encoder.encode(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == len(texts) and peak < texts.nbytes
+
+
 def test_packing_loses_no_token(spark):
     from tokenizers import Tokenizer
 
